@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from functools import reduce
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rivulet.functions.user import frame_udf
 from rivulet.functions.routing import (
     ALL, DEFAULT_THRESHOLD, HIGH, LOW, is_high, route_label, route_predicate, route_tags,
 )
@@ -106,17 +107,8 @@ def route_with(df: DataFrame, router, tags_col: str = "tags") -> DataFrame:
     """
     if isinstance(router, Column):
         return df.withColumn(tags_col, router)
-    return df.withColumn(tags_col, _pandas_router(router, df.columns)(F.struct(*df.columns)))
-
-
-def _pandas_router(router: Callable, columns: Sequence[str]):
-    import pandas as pd
-
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def apply(rows: pd.DataFrame) -> pd.Series:
-        return router(rows)
-
-    return apply
+    udf = frame_udf(router, T.ArrayType(T.StringType()))
+    return df.withColumn(tags_col, udf(F.struct(*df.columns)))
 
 
 def select_tags(df: DataFrame, tags: Iterable[str], tags_col: str = "tags") -> DataFrame:
