@@ -13,7 +13,7 @@ Rules (the same for files, Kafka payloads and streams):
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters trimmed around numeric fields.
@@ -55,21 +55,45 @@ def parse_decimal(text: Column) -> Column:
             .when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")))
 
 
-def parse_reading(value) -> Column:
-    """A struct ``id, timestamp, temperature, reason``; ``reason`` is null for a good line."""
-    v = _col(value)
-    fields = F.split(v, ",", -1)
-    ts = parse_integer(trim_field(F.get(fields, 1)))
-    temp = parse_decimal(trim_field(F.get(fields, 2)))
+def with_parsed_reading(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """``df`` plus ``id, timestamp, temperature, reason``; ``reason`` is null for a good line.
+
+    The parse runs as staged projections (split, trim, read, judge), so each step is computed
+    once per line and later steps refer to earlier results by name.
+    """
+    cols = [F.col(c) for c in df.columns]
+    v = F.col(value_col)
+    staged = (df.select(*cols, F.split(v, ",", -1).alias("_fields"))
+              .select(*cols, F.col("_fields"),
+                      trim_field(F.get("_fields", 1)).alias("_ts_text"),
+                      trim_field(F.get("_fields", 2)).alias("_t_text"))
+              .select(*cols, F.col("_fields"),
+                      parse_integer(F.col("_ts_text")).alias("_ts"),
+                      parse_decimal(F.col("_t_text")).alias("_temp")))
     reason = (F.when(v.isNull(), F.lit(REASON_NULL))
               .when(v == "", F.lit(REASON_EMPTY))
-              .when(F.size(fields) < 3, F.lit(REASON_FIELDS))
-              .when(ts.isNull(), F.lit(REASON_TIMESTAMP))
-              .when(temp.isNull(), F.lit(REASON_TEMPERATURE)))
-    good = reason.isNull()
-    return F.struct(
-        F.when(good, F.get(fields, 0)).alias("id"),
-        F.when(good, ts).alias("timestamp"),
-        F.when(good, temp).alias("temperature"),
-        reason.alias("reason"),
+              .when(F.size("_fields") < 3, F.lit(REASON_FIELDS))
+              .when(F.col("_ts").isNull(), F.lit(REASON_TIMESTAMP))
+              .when(F.col("_temp").isNull(), F.lit(REASON_TEMPERATURE)))
+    judged = staged.select(*cols, "_fields", "_ts", "_temp", reason.alias("reason"))
+    good = F.col("reason").isNull()
+    return judged.select(
+        *cols,
+        F.when(good, F.get("_fields", 0)).alias("id"),
+        F.when(good, F.col("_ts")).alias("timestamp"),
+        F.when(good, F.col("_temp")).alias("temperature"),
+        F.col("reason"),
     )
+
+
+def select_where(df: DataFrame, condition: Column, cols) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, projected to ``cols``.
+
+    The rows pass through a generator (zero or one element per row) instead of a filter.
+    A filter would be pushed below the projections that compute ``condition`` and inline
+    them, so the parse would run twice; the generator keeps it after them.
+    """
+    row = F.struct(*cols)
+    row_type = df.select(row.alias("r")).schema["r"].dataType.simpleString()
+    return df.select(F.inline(F.when(condition, F.array(row))
+                              .otherwise(F.array().cast(f"array<{row_type}>"))))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.readings import parse_reading
+from rivulet.functions.readings import select_where, with_parsed_reading
 from rivulet.functions.text import char_length, comma_fields
 
 DEFAULT_PREFIX = "sensor_1"
@@ -16,10 +16,7 @@ FAN_OUT_LABELS = ("map", "flatMap", "filter")
 
 def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """All input columns plus ``id, timestamp, temperature, reason`` (reason null when good)."""
-    parsed = lines.withColumn("_reading", parse_reading(value_col))
-    return parsed.select(*[F.col(c) for c in lines.columns],
-                         *[F.col(f"_reading.{f}").alias(f)
-                           for f in ("id", "timestamp", "temperature", "reason")])
+    return with_parsed_reading(lines, value_col)
 
 
 def readings(lines: DataFrame, keep: Sequence[str] = ("seq",), value_col: str = "value",
@@ -36,14 +33,14 @@ def readings(lines: DataFrame, keep: Sequence[str] = ("seq",), value_col: str =
                              F.when(F.col("reason").isNull(), F.col("id"))
                              .otherwise(failure).alias("id"),
                              "timestamp", "temperature")
-    return parsed.filter(F.col("reason").isNull()).select(*keep, "id", "timestamp", "temperature")
+    return select_where(parsed, F.col("reason").isNull(), [*keep, "id", "timestamp", "temperature"])
 
 
 def malformed(lines: DataFrame, key: str = "seq", value_col: str = "value") -> DataFrame:
     """Lines set aside: ``key, text, reason``."""
     parsed = parse_lines(lines, value_col)
-    return (parsed.filter(F.col("reason").isNotNull())
-            .select(key, F.col(value_col).alias("text"), "reason"))
+    return select_where(parsed, F.col("reason").isNotNull(),
+                        [key, F.col(value_col).alias("text"), "reason"])
 
 
 def line_lengths(lines: DataFrame, key: str = "seq", value_col: str = "value") -> DataFrame:
