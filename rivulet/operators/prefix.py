@@ -12,6 +12,11 @@ a range of their order value:
    every chunk;
 4. the carry-in is joined back and combined with the in-chunk value.
 
+The chunk totals are a grouped aggregate of the input, so they are partially aggregated
+before their (tiny) shuffle; the only full shuffle is the one under the chunk window. The
+input is read twice, once per branch; when it is expensive to derive (parsed text), store
+it first and run the scan on the stored table.
+
 This is exact for associative aggregates: count, sum, max and first-by-order.
 """
 
