@@ -123,6 +123,27 @@ WHERE len(f) >= 7
 
 ACCESS_LOG_PARSE_SQL = f"SELECT * FROM ({_ACCESS_REQUESTS}) WHERE event_time IS NOT NULL"
 
+ACCESS_LOG_QUARANTINE_SQL = """
+SELECT seq, value AS text, reason FROM (
+  SELECT seq, value,
+         CASE WHEN value IS NULL OR value = '' THEN 'empty line'
+              WHEN len(f) < 7 THEN 'fewer than seven fields'
+              WHEN try_strptime(f[4] || ' ' || f[5], '%d/%m/%Y:%H:%M:%S %z') IS NULL
+                THEN 'unreadable time' END AS reason
+  FROM (SELECT seq, value,
+               CASE WHEN value = '' THEN ['']
+                    WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+                    ELSE string_split(rtrim(value, ' '), ' ') END AS f
+        FROM access_log))
+WHERE reason IS NOT NULL
+"""
+
+USER_BEHAVIOR_QUARANTINE_SQL = """
+SELECT *, CASE WHEN behavior IS NULL THEN 'null behavior' ELSE 'unknown behavior' END AS reason
+FROM user_behavior
+WHERE behavior IS NULL OR lower(trim(behavior)) NOT IN ('pv', 'cart', 'fav', 'buy')
+"""
+
 HOT_PAGES_WINDOW_SQL = f"""
 WITH q AS (SELECT epoch(event_time)::BIGINT AS t, split_part(url, '?', 1) AS page
            FROM ({ACCESS_LOG_PARSE_SQL})),

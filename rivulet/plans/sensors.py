@@ -15,24 +15,40 @@ from rivulet.sources.tables import read_table
 # Space, tab, CR and LF, the characters trimmed around numeric fields.
 _TRIM = "' ' || chr(9) || chr(13) || chr(10)"
 
-#: DuckDB form of the reading parser, as a common table expression named ``readings``.
-READINGS_CTE = f"""
+#: DuckDB form of the reading parser over every line, as a common table expression.
+PARSED_LINES_CTE = f"""
+parsed_lines AS (
+  SELECT seq, value, arrived_at, f, f[1] AS id,
+    CASE WHEN regexp_full_match(ts_txt, '[+-]?[0-9]+') THEN TRY_CAST(ts_txt AS BIGINT) END
+      AS timestamp,
+    CASE WHEN regexp_full_match(lower(t_txt), '[+-]?nan') THEN 'NaN'::DOUBLE
+         WHEN regexp_full_match(lower(t_txt), '[+]?infinity') THEN 'Infinity'::DOUBLE
+         WHEN lower(t_txt) = '-infinity' THEN '-Infinity'::DOUBLE
+         WHEN regexp_full_match(t_txt, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+           THEN TRY_CAST(t_txt AS DOUBLE)
+    END AS temperature
+  FROM (SELECT seq, value, arrived_at, f, trim(f[2], {_TRIM}) AS ts_txt,
+               trim(f[3], {_TRIM}) AS t_txt
+        FROM (SELECT seq, value, arrived_at, string_split(value, ',') AS f FROM sensor_lines)))
+"""
+
+#: The well-formed readings, as a common table expression named ``readings``.
+READINGS_CTE = PARSED_LINES_CTE + """,
 readings AS (
-  SELECT seq, id, timestamp, temperature, arrived_at FROM (
-    SELECT seq, arrived_at, f[1] AS id,
-      CASE WHEN regexp_full_match(ts_txt, '[+-]?[0-9]+') THEN TRY_CAST(ts_txt AS BIGINT) END
-        AS timestamp,
-      CASE WHEN regexp_full_match(lower(t_txt), '[+-]?nan') THEN 'NaN'::DOUBLE
-           WHEN regexp_full_match(lower(t_txt), '[+]?infinity') THEN 'Infinity'::DOUBLE
-           WHEN lower(t_txt) = '-infinity' THEN '-Infinity'::DOUBLE
-           WHEN regexp_full_match(t_txt, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
-             THEN TRY_CAST(t_txt AS DOUBLE)
-      END AS temperature
-    FROM (SELECT seq, arrived_at, f, trim(f[2], {_TRIM}) AS ts_txt, trim(f[3], {_TRIM}) AS t_txt
-          FROM (SELECT seq, arrived_at, string_split(value, ',') AS f
-                FROM sensor_lines WHERE value <> '')
-          WHERE len(f) >= 3))
-  WHERE timestamp IS NOT NULL AND temperature IS NOT NULL)
+  SELECT seq, id, timestamp, temperature, arrived_at FROM parsed_lines
+  WHERE value <> '' AND len(f) >= 3 AND timestamp IS NOT NULL AND temperature IS NOT NULL)
+"""
+
+PARSE_QUARANTINE_SQL = f"""
+WITH {PARSED_LINES_CTE}
+SELECT seq, value AS text, reason FROM (
+  SELECT seq, value,
+         CASE WHEN value IS NULL THEN 'null line' WHEN value = '' THEN 'empty line'
+              WHEN len(f) < 3 THEN 'fewer than three fields'
+              WHEN timestamp IS NULL THEN 'timestamp is not an integer'
+              WHEN temperature IS NULL THEN 'temperature is not a number' END AS reason
+  FROM parsed_lines)
+WHERE reason IS NOT NULL
 """
 
 _HIGH = "(temperature > 30 AND NOT isnan(temperature))"

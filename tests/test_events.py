@@ -24,6 +24,8 @@ CASES = [
     (plans.access_log_parse, plans.ACCESS_LOG_PARSE_SQL),
     (plans.hot_pages_window, plans.HOT_PAGES_WINDOW_SQL),
     (plans.late_access_lines, plans.LATE_ACCESS_LINES_SQL),
+    (plans.access_log_malformed, plans.ACCESS_LOG_QUARANTINE_SQL),
+    (plans.user_behavior_quarantine, plans.USER_BEHAVIOR_QUARANTINE_SQL),
 ]
 
 

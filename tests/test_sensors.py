@@ -31,6 +31,7 @@ CASES = [
     (plans.sensor_window_stats, plans.SENSOR_WINDOW_STATS_SQL),
     (plans.sensor_latest_batch, plans.SENSOR_LATEST_SQL),
     (plans.multi_source_labelled_ingest, plans.MULTI_SOURCE_SQL),
+    (plans.malformed_readings, plans.PARSE_QUARANTINE_SQL),
 ]
 
 
@@ -41,6 +42,13 @@ def test_job_matches_sql(spark, data_root, job, sql, folder):
     assert_matches_sql(job(spark, base), sql, base, rel=1e-9)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_good_plus_malformed_equals_all_lines(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    total = spark.read.parquet(f"{base}/sensor_lines.parquet").count()
+    assert plans.parse_readings(spark, base).count() + plans.malformed_readings(spark, base).count() == total
+
+
 def _lines(spark, values):
     return spark.createDataFrame([(i, v) for i, v in enumerate(values)], "seq long, value string")
 
