@@ -12,11 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators import access_log as access_log_ops
 from rivulet.operators import kafka as kafka_ops
 from rivulet.session import work_dir
 from rivulet.sources.custom import TableReplaySource
 from rivulet.sources.tables import read_table, stream_table, table_path
-from rivulet.streaming import jobs
+from rivulet.streaming import analytics, jobs
 from rivulet.streaming.sinks import run_to_files
 
 from rivulet.plans.sensors import READINGS_CTE
@@ -134,3 +135,52 @@ def kafka_sensor_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 def kafka_windowed_word_count(spark: SparkSession, base_dir: str, topic: str = "words") -> DataFrame:
     """Word counts per 5-second window of broker time over distinct records of a topic."""
     return kafka_ops.windowed_word_counts(read_table(spark, base_dir, "kafka_messages"), topic)
+
+
+def hot_items_window_stream(spark: SparkSession, base_dir: str,
+                            lateness: str = "20 minutes") -> DataFrame:
+    """Top three items per sliding hour from the clickstream read as a stream; a window is
+    ranked once the watermark (``lateness`` behind the latest view) passes its end."""
+    work = work_dir(spark, "hot_items_window_stream")
+    out = os.path.join(work, "out")
+    counts = analytics.hot_items_stream(stream_table(spark, base_dir, "user_behavior"), lateness)
+    analytics.rank_closed_windows(spark, counts, "item_id", 3, out,
+                                  os.path.join(work, "checkpoint"), "views")
+    return analytics.read_batches(spark, out)
+
+
+def hot_pages_window_stream(spark: SparkSession, base_dir: str,
+                            lateness: str = "20 minutes") -> DataFrame:
+    """Top five pages per sliding ten minutes from the web log read as a stream."""
+    work = work_dir(spark, "hot_pages_window_stream")
+    out = os.path.join(work, "out")
+    reqs = access_log_ops.requests(stream_table(spark, base_dir, "access_log"))
+    analytics.rank_closed_windows(spark, analytics.hot_pages_stream(reqs, lateness), "page", 5,
+                                  out, os.path.join(work, "checkpoint"), "views")
+    return analytics.read_batches(spark, out)
+
+
+def ad_click_limit_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts for user-ad pairs passing 100 clicks in a UTC day, from the click stream."""
+    clicks = stream_table(spark, base_dir, "ad_clicks")
+    return _run(spark, "ad_click_limit_alerts", analytics.click_limit_alerts(clicks))
+
+
+def order_pay_timeout_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order payment status decided in event time, timeouts included, from the order stream."""
+    events = stream_table(spark, base_dir, "order_events")
+    return _run(spark, "order_pay_timeout_stream", analytics.pay_timeout_stream(events))
+
+
+def order_receipt_match_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments and receipts joined as two streams, with unmatched rows of both sides."""
+    events = stream_table(spark, base_dir, "order_events")
+    receipts = stream_table(spark, base_dir, "receipts")
+    return _run(spark, "order_receipt_match_stream",
+                analytics.receipt_match_stream(events, receipts), partition_by=("status",))
+
+
+def login_fail_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Login-failure alerts from the login stream, waiting out rows up to 10 s out of order."""
+    events = stream_table(spark, base_dir, "login_events")
+    return _run(spark, "login_fail_alerts_stream", analytics.login_alert_stream(events))
