@@ -24,6 +24,11 @@ def tokenize_whitespace(lines: DataFrame, id_col: str = "line_id",
                         F.posexplode(whitespace_tokens(value_col)).alias("pos", "word"))
 
 
+def space_tokens_col(value_col: str = "value"):
+    """The space-token array of a line, for callers that explode it themselves."""
+    return space_tokens(value_col)
+
+
 def whitespace_tokens_col(value_col: str = "value"):
     """The whitespace-token array of a line, for callers that explode it themselves."""
     return whitespace_tokens(value_col)

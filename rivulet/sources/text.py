@@ -11,7 +11,7 @@ def read_text_lines(spark: SparkSession, folder: str, line_sep: str = "\n") -> D
 
     Lines end at ``line_sep`` only, so a carriage return stays part of its line.
     """
-    return spark.read.option("lineSep", line_sep).text(folder)
+    return spark.read.text(folder, lineSep=line_sep)
 
 
 def read_text_lines_ordered(spark: SparkSession, folder: str, line_sep: str = "\n") -> DataFrame:
@@ -20,17 +20,17 @@ def read_text_lines_ordered(spark: SparkSession, folder: str, line_sep: str = "\
     Each file is read whole and cut into lines, so order inside a file is exact.
     A final line separator does not start an empty line.
     """
-    whole = spark.read.option("wholetext", "true").text(folder)
+    whole = spark.read.text(folder, wholetext=True)
     return _lines_of_whole_files(whole, line_sep)
 
 
 def stream_text_lines(spark: SparkSession, folder: str, line_sep: str = "\n",
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """New text files of ``folder`` as a stream of ``file_path, line_no, value``."""
-    reader = spark.readStream.option("wholetext", "true")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _lines_of_whole_files(reader.text(folder), line_sep)
+    return _lines_of_whole_files(reader.text(folder, wholetext=True), line_sep)
 
 
 def _lines_of_whole_files(whole: DataFrame, line_sep: str) -> DataFrame:

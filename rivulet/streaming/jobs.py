@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from rivulet.operators import readings as reading_ops
 from rivulet.operators import routing, sensors, words
 from rivulet.streaming import keyed_state
-from rivulet.streaming.sinks import merge_batch, read_part, run_for_each_batch, run_to_files
+from rivulet.streaming.sinks import (
+    fan_out_batches, merge_batch, read_part, run_for_each_batch, run_to_files,
+)
 
 READING_TABLE_COLUMNS = ("seq", "id", "timestamp", "temperature", "arrival_date")
 WORD_TOTALS_SCHEMA = "word string, cnt bigint"
@@ -115,3 +117,27 @@ def upsert_word_totals(spark: SparkSession, lines: DataFrame, table_dir: str,
 
 def read_word_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_part(spark, table_dir, "totals", WORD_TOTALS_SCHEMA)
+
+
+def fan_out_lines(lines: DataFrame, out_dir: str, checkpoint_dir: str,
+                  prefix: str = reading_ops.DEFAULT_PREFIX, timeout_s: float | None = None) -> None:
+    """Stream sensor lines once into three outputs: ``map`` (line lengths), ``flatMap``
+    (comma fields) and ``filter`` (lines starting with ``prefix``), each in its own folder."""
+    fan_out_batches(lines, {
+        "map": lambda b: reading_ops.line_lengths(b),
+        "flatMap": lambda b: reading_ops.explode_fields(b),
+        "filter": lambda b: reading_ops.filter_prefix(b, prefix),
+    }, out_dir, checkpoint_dir, timeout_s)
+
+
+def running_word_counts_from_files(spark: SparkSession, folder: str, output_dir: str,
+                                   checkpoint_dir: str, timeout_s: float | None = None) -> None:
+    """Running word count over text files arriving in ``folder``: lines are numbered per
+    file, ordered by (file, line) inside a micro-batch and by arrival across batches."""
+    from rivulet.sources.text import stream_text_lines
+
+    lines = stream_text_lines(spark, folder)
+    tokens = lines.select("file_path", "line_no", "value").select(
+        "file_path", "line_no", F.posexplode(words.space_tokens_col("value")).alias("pos", "word"))
+    counted = keyed_state.running_count(tokens, "word", ("file_path", "line_no", "pos"))
+    run_to_files(counted, output_dir, checkpoint_dir, timeout_s=timeout_s)

@@ -98,3 +98,43 @@ def _read_part(spark, table_dir, name, schema, version):
     if version is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(_part_dir(table_dir, name, version))
+
+
+def labelled(df: DataFrame, label: str, label_col: str = "label") -> DataFrame:
+    """``df`` with a leading label column, so several outputs can share one sink."""
+    from pyspark.sql import functions as F
+
+    return df.select(F.lit(label).alias(label_col), *df.columns)
+
+
+def print_labelled(df: DataFrame, label: str, checkpoint: str | None = None, rows: int = 20):
+    """Show a batch frame, or start a console stream, with every row prefixed by ``label``.
+
+    For interactive use: the console is a single-machine sink. Production output goes to a
+    file sink of ``labelled(df, label)``.
+    """
+    out = labelled(df, label)
+    if not df.isStreaming:
+        out.show(rows, truncate=False)
+        return None
+    writer = out.writeStream.format("console").option("truncate", "false")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()
+
+
+def fan_out_batches(stream: DataFrame, outputs: dict[str, Callable[[DataFrame], DataFrame]],
+                    out_dir: str, checkpoint: str, timeout_s: float | None = None) -> None:
+    """Deliver several outputs of one stream read: each micro-batch is read once, kept for
+    the duration of the batch, and every ``outputs[name](batch)`` is written to
+    ``<out_dir>/<name>/batch_id=<n>`` (a replayed batch overwrites its own folders)."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for name, build in outputs.items():
+                build(batch).write.mode("overwrite").parquet(
+                    os.path.join(out_dir, name, f"batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
+
+    run_for_each_batch(stream, handle, checkpoint, timeout_s)
