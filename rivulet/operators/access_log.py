@@ -10,7 +10,7 @@ from rivulet.operators.prefix import ROWS_BEFORE, chunked_running, span_chunk
 from rivulet.operators.windows import sliding_counts, top_k
 
 TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss Z"
-DEFAULT_SEQ_SPAN = 1 << 16
+DEFAULT_SEQ_SPAN = 1 << 20
 
 
 def parse_lines(lines: DataFrame, key: str = "seq", value_col: str = "value") -> DataFrame:

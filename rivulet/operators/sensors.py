@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.prefix import ROWS_BEFORE, ROWS_UPTO, chunked_running, span_chunk
 
-#: Arrival positions (seq values) per chunk of a running aggregate.
-DEFAULT_SEQ_SPAN = 1 << 16
+#: Arrival positions (seq values) per chunk of a running aggregate: a hot sensor is cut into
+#: one unit of work per chunk, and its carry window has one row per chunk.
+DEFAULT_SEQ_SPAN = 1 << 20
 
 
 def running_max_first_time(readings: DataFrame, key: str = "id", order: str = "seq",

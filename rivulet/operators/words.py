@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import space_tokens, whitespace_tokens
 from rivulet.operators.prefix import ROWS_UPTO, chunked_running, span_chunk
 
-#: Lines per chunk of the running count; a frequent word is split into this many lines' worth.
-DEFAULT_CHUNK_LINES = 1 << 14
+#: Lines per chunk of the running count. A frequent word is cut into one unit of work per
+#: chunk; about a million lines keeps both a hot word's rows per chunk and its number of
+#: chunks (the rows of its carry window) near a million at very large inputs.
+DEFAULT_CHUNK_LINES = 1 << 20
 
 
 def tokenize_space(lines: DataFrame, id_col: str = "line_id", value_col: str = "value") -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.dataset as ds
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
@@ -66,11 +67,24 @@ class TableReplayReader(DataSourceStreamReader):
         self.columns = [f.name for f in schema.fields]
 
     def _bounds(self):
-        table = ds.dataset(self.path, format="parquet").to_table(columns=[self.order])
-        if table.num_rows == 0:
+        """Smallest and one past the largest order value, from Parquet footer statistics, so
+        the driver reads file footers only; a file without statistics is read for that
+        column alone."""
+        low, high = None, None
+        for fragment in ds.dataset(self.path, format="parquet").get_fragments():
+            fragment.ensure_complete_metadata()
+            for rg in fragment.row_groups:
+                stats = (rg.statistics or {}).get(self.order)
+                if stats is None or stats.get("min") is None:
+                    col = fragment.to_table(columns=[self.order]).column(self.order)
+                    stats = {"min": pc.min(col).as_py(), "max": pc.max(col).as_py()}
+                    if stats["min"] is None:
+                        continue
+                low = stats["min"] if low is None else min(low, stats["min"])
+                high = stats["max"] if high is None else max(high, stats["max"])
+        if low is None:
             return 0, 0
-        col = table.column(self.order)
-        return int(pa.compute.min(col).as_py()), int(pa.compute.max(col).as_py()) + 1
+        return int(low), int(high) + 1
 
     def initialOffset(self):
         low, _ = self._bounds()
