@@ -42,7 +42,7 @@ def hot_pages(reqs: DataFrame, k: int = 5, size: int = 600, slide: int = 60) ->
     counts = sliding_counts(reqs.select(F.unix_seconds("event_time").alias("_t"), page),
                             "_t", ["page"], size, slide)
     ranked = top_k(counts.withColumnRenamed("cnt", "views"), ["window_start"],
-                   [F.desc("views"), F.asc("page")], k, ["page"])
+                   [F.desc("views"), F.asc("page")], k)
     return ranked.select(F.timestamp_seconds(F.col("window_start") + size).alias("window_end"),
                          F.col("rank").cast("int"), "page", "views")
 

@@ -75,7 +75,7 @@ def hot_categories(events: DataFrame, k: int = 5) -> DataFrame:
     """``day, rank, category_id, views``: the k most viewed categories of each day."""
     counts = (views(events).groupBy(utc_day("ts").alias("day"), "category_id")
               .agg(F.count(F.lit(1)).alias("views")))
-    ranked = top_k(counts, ["day"], [F.desc("views"), F.asc("category_id")], k, ["category_id"])
+    ranked = top_k(counts, ["day"], [F.desc("views"), F.asc("category_id")], k)
     return ranked.select("day", F.col("rank").cast("int"), "category_id", "views")
 
 
@@ -83,6 +83,6 @@ def hot_items(events: DataFrame, k: int = 3, size: int = HOUR, slide: int = 300)
     """``window_end, rank, item_id, views``: the k most viewed items per sliding window."""
     counts = sliding_counts(views(events), "ts", ["item_id"], size, slide)
     ranked = top_k(counts.withColumnRenamed("cnt", "views"), ["window_start"],
-                   [F.desc("views"), F.asc("item_id")], k, ["item_id"])
+                   [F.desc("views"), F.asc("item_id")], k)
     return ranked.select(F.timestamp_seconds(F.col("window_start") + size).alias("window_end"),
                          F.col("rank").cast("int"), "item_id", "views")

@@ -2,9 +2,8 @@
 
 Sliding windows are counted per pane (one slide long) first, so each row is aggregated
 once before the shuffle; only the small pane counts are fanned out to the
-``size / slide`` windows that cover them. The top-k runs in two stages: a ranking inside
-hash buckets of the candidates, then a final ranking over at most ``k * buckets``
-survivors per group. Both stages are exact.
+``size / slide`` windows that cover them. The top-k keeps at most ``k`` rows per group in
+every task before its shuffle.
 """
 
 from __future__ import annotations
@@ -14,9 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_TOP_K_BUCKETS = 16
-
-
 def sliding_counts(df: DataFrame, epoch_col: str | Column, keys: Sequence[str | Column],
                    size: int, slide: int, weight: Column | None = None) -> DataFrame:
     """Counts per epoch-aligned sliding window ``[start, start + size)``, starting at every
@@ -41,16 +37,14 @@ def sliding_counts(df: DataFrame, epoch_col: str | Column, keys: Sequence[str |
 
 
 def top_k(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int,
-          bucket_by: Sequence[str], rank_col: str = "rank",
-          buckets: int = DEFAULT_TOP_K_BUCKETS) -> DataFrame:
+          rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group by ``order`` (which must break all ties), with
-    ``rank_col`` = 1..k. Candidates are first ranked inside ``buckets`` hash buckets of
-    ``bucket_by``, so no task sees all candidates of a large group."""
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in bucket_by]), F.lit(buckets))
-    first = (df.withColumn("_bucket", bucket)
-             .withColumn("_r", F.row_number().over(
-                 Window.partitionBy(*group_cols, "_bucket").orderBy(*order)))
-             .filter(F.col("_r") <= k).drop("_bucket", "_r"))
-    return (first.withColumn(rank_col, F.row_number().over(
+    ``rank_col`` = 1..k.
+
+    A ``row_number() <= k`` filter is planned with a partial window-group limit before the
+    shuffle: every map task keeps at most ``k`` rows per group, so a group with millions of
+    candidates sends ``k`` rows per task, not all of them.
+    """
+    ranked = df.withColumn(rank_col, F.row_number().over(
         Window.partitionBy(*group_cols).orderBy(*order)))
-            .filter(F.col(rank_col) <= k))
+    return ranked.filter(F.col(rank_col) <= k)
