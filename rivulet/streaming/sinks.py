@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_PREFIX = "version="
 
@@ -52,18 +53,19 @@ def _log_dir(table_dir: str) -> str:
     return os.path.join(table_dir, "_log")
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Versions listed in the table's commit log, oldest first."""
+def latest_version(spark: SparkSession, table_dir: str, below: int | None = None) -> int | None:
+    """The newest version in the table's commit log (optionally below ``below``)."""
     try:
         log = spark.read.parquet(_log_dir(table_dir))
     except AnalysisException:
-        return []
-    return sorted({r[0] for r in log.select("version").distinct().collect()})
+        return None
+    if below is not None:
+        log = log.filter(F.col("version") < below)
+    return log.agg(F.max("version")).first()[0]
 
 
 def current_version(spark: SparkSession, table_dir: str) -> int | None:
-    versions = committed_versions(spark, table_dir)
-    return versions[-1] if versions else None
+    return latest_version(spark, table_dir)
 
 
 def merge_batch(spark: SparkSession, table_dir: str, schemas: dict[str, str], batch_id: int,
@@ -76,8 +78,8 @@ def merge_batch(spark: SparkSession, table_dir: str, schemas: dict[str, str], ba
     with the same rows. A version becomes visible only once its number is in the log.
     """
     target = batch_id + 1
-    older = [v for v in committed_versions(spark, table_dir) if v < target]
-    current = {name: _read_part(spark, table_dir, name, ddl, older[-1] if older else None)
+    previous = latest_version(spark, table_dir, below=target)
+    current = {name: _read_part(spark, table_dir, name, ddl, previous)
                for name, ddl in schemas.items()}
     for name, frame in merge(current).items():
         frame.write.mode("overwrite").parquet(_part_dir(table_dir, name, target))
@@ -102,8 +104,6 @@ def _read_part(spark, table_dir, name, schema, version):
 
 def labelled(df: DataFrame, label: str, label_col: str = "label") -> DataFrame:
     """``df`` with a leading label column, so several outputs can share one sink."""
-    from pyspark.sql import functions as F
-
     return df.select(F.lit(label).alias(label_col), *df.columns)
 
 
