@@ -184,3 +184,40 @@ def login_fail_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Login-failure alerts from the login stream, waiting out rows up to 10 s out of order."""
     events = stream_table(spark, base_dir, "login_events")
     return _run(spark, "login_fail_alerts_stream", analytics.login_alert_stream(events))
+
+
+def stream_rolling_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A user reduce on the sensor stream, one accumulator per reading, with keyed state."""
+    from rivulet.operators import readings as reading_ops
+    from rivulet.plans.custom import max_keep_latest
+    from rivulet.streaming.keyed_state import ordered_fold
+
+    rd = reading_ops.readings(stream_table(spark, base_dir, "sensor_lines"))
+    folded = ordered_fold(rd, "id", ["seq"], max_keep_latest,
+                          "seq bigint, id string, timestamp bigint, temperature double")
+    return _run(spark, "stream_rolling_reduce", folded)
+
+
+def stream_fan_out(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One stream read of the sensor lines delivered to three folders (lengths, fields,
+    prefixed lines), read back as one labelled frame ``label, seq, pos, record``."""
+    work = work_dir(spark, "stream_fan_out")
+    out = os.path.join(work, "out")
+    jobs.fan_out_lines(stream_table(spark, base_dir, "sensor_lines"), out,
+                       os.path.join(work, "checkpoint"))
+    lengths = spark.read.parquet(os.path.join(out, "map")).select(
+        F.lit("map").alias("label"), "seq", F.lit(0).alias("pos"),
+        F.col("length").cast("string").alias("record"))
+    fields = spark.read.parquet(os.path.join(out, "flatMap")).select(
+        F.lit("flatMap").alias("label"), "seq", "pos", F.col("field").alias("record"))
+    kept = spark.read.parquet(os.path.join(out, "filter")).select(
+        F.lit("filter").alias("label"), "seq", F.lit(0).alias("pos"), F.col("value").alias("record"))
+    return lengths.unionByName(fields).unionByName(kept)
+
+
+def stream_tumbling_count(spark: SparkSession, base_dir: str, delay: str = "1 minute") -> DataFrame:
+    """Windowed word counts of the words topic read as a stream: each 5-second window is
+    emitted once, when the watermark (``delay`` behind the latest broker time) passes it."""
+    records = stream_table(spark, base_dir, "kafka_messages")
+    return _run(spark, "stream_tumbling_count",
+                kafka_ops.windowed_word_counts(records, "words", redelivery_delay=delay))
