@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from rivulet.operators import readings as ops
 from rivulet.operators import routing, sensors
