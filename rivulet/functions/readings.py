@@ -58,7 +58,7 @@ def parse_decimal(text: Column) -> Column:
 def with_parsed_reading(df: DataFrame, value_col: str = "value") -> DataFrame:
     """``df`` plus ``id, timestamp, temperature, reason``; ``reason`` is null for a good line.
 
-    The parse runs as staged projections (split, trim, read, judge), so each step is computed
+    The parse runs as staged projections (split, trim, read, check), so each step is computed
     once per line and later steps refer to earlier results by name.
     """
     cols = [F.col(c) for c in df.columns]
@@ -75,9 +75,9 @@ def with_parsed_reading(df: DataFrame, value_col: str = "value") -> DataFrame:
               .when(F.size("_fields") < 3, F.lit(REASON_FIELDS))
               .when(F.col("_ts").isNull(), F.lit(REASON_TIMESTAMP))
               .when(F.col("_temp").isNull(), F.lit(REASON_TEMPERATURE)))
-    judged = staged.select(*cols, "_fields", "_ts", "_temp", reason.alias("reason"))
+    checked = staged.select(*cols, "_fields", "_ts", "_temp", reason.alias("reason"))
     good = F.col("reason").isNull()
-    return judged.select(
+    return checked.select(
         *cols,
         F.when(good, F.get("_fields", 0)).alias("id"),
         F.when(good, F.col("_ts")).alias("timestamp"),

@@ -47,6 +47,7 @@ def test_approx_visitors_within_five_percent(spark, data_root, folder):
 
 
 def test_login_alert_rules(spark):
+    # login attempts made up for the test
     rows = [(1, "fail", 10), (1, "fail", 11), (1, "FAIL ", 11),   # alert at 11 (from 10)
             (2, "fail", 10), (2, "success", 11), (2, "fail", 12),  # success in between
             (3, "fail", 10), (3, "fail", 13),                      # too far apart

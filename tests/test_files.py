@@ -19,6 +19,7 @@ def _write(folder, name, text, mtime):
 
 
 def test_text_lines_keep_carriage_returns(spark, scratch):
+    # text files made up for the test
     _write(scratch, "a.txt", "hello world\r\nhello  java\n\nlast", 1_700_000_000)
     assert sorted(r[0] for r in read_text_lines(spark, scratch).collect()) == \
         ["", "hello  java", "hello world\r", "last"]

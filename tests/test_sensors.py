@@ -53,6 +53,7 @@ def _lines(spark, values):
 
 
 def test_parse_edge_cases(spark):
+    # sensor lines made up for the test, one per parsing rule
     lines = _lines(spark, ["s,1,2.0,extra", "s,1", "s,x,2.0", "", " s , 12 ,\t-1.5e1\r",
                            "s,+3,nan", "s,4,-Infinity", "s,5,inf", "s,6,1d", "s,7,.5", "s,8,30."])
     good = rows_of(ops.readings(lines))

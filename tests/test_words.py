@@ -46,8 +46,8 @@ def test_rolling_word_count_small_chunks_equal_one_chunk(spark, sf_small):
     assert_same_bag(rows_of(a), rows_of(b))
 
 
-def test_rolling_word_count_reference_lines(spark):
-    lines = ["hello java", "hello world", "hello c"]
+def test_rolling_word_count_small_lines(spark):
+    lines = ["hello java", "hello world", "hello c"]  # made up for the test
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "line_id long, value string")
     got = rows_of(words.rolling_word_count(words.tokenize_space(df), chunk_lines=1)
                   .filter(F.col("word") == "hello").select("line_id", "cnt"))
