@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import access_log as access_log_ops
 from rivulet.operators import kafka as kafka_ops
-from rivulet.session import work_dir
+from rivulet.session import ship_package, work_dir
 from rivulet.sources.custom import TableReplaySource
-from rivulet.sources.tables import read_table, stream_table, table_path
+from rivulet.sources.tables import read_table, table_path
+from rivulet.sources.tables import stream_table as _stream_table
 from rivulet.streaming import analytics, jobs
 from rivulet.streaming.sinks import run_to_files
 
@@ -34,6 +35,12 @@ SELECT 'sensor' AS label, seq, sensor_id, emitted_ms, delta FROM sensor_deltas
 
 
 
+def stream_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The stored table as a file stream, with the package available to Python workers."""
+    ship_package(spark)
+    return _stream_table(spark, base_dir, name)
+
+
 def _run(spark: SparkSession, name: str, stream: DataFrame, partition_by=()) -> DataFrame:
     work = work_dir(spark, name)
     out = os.path.join(work, "out")
@@ -109,6 +116,7 @@ def word_count_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def custom_source_ingest(spark: SparkSession, base_dir: str, partitions: int = 8) -> DataFrame:
     """Ingest the generator's deltas through the user-defined replay source, labelled."""
+    ship_package(spark)
     spark.dataSource.register(TableReplaySource)
     stream = (spark.readStream.format(TableReplaySource.name())
               .option("path", table_path(base_dir, "sensor_deltas"))

@@ -60,3 +60,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the checkpoint root for one run of ``job``."""
     return os.path.join(checkpoint_root(spark), "rivulet", job, uuid.uuid4().hex)
+
+
+_SHIPPED = "rivulet.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers (once per session).
+
+    Jobs that run Python on executors (keyed state, user functions, the replay source) need
+    the package there. Installed packages and ``--py-files`` already provide it; otherwise a
+    zip of the package is written below the checkpoint folder and added with ``addPyFile``,
+    which copies it to every executor.
+    """
+    if spark.conf.get(_SHIPPED, "false") == "true":
+        return
+    root = checkpoint_root(spark)
+    local = root.startswith("file:") or "://" not in root
+    if local:
+        import shutil
+
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        target = work_dir(spark, "package").replace("file:", "", 1)
+        os.makedirs(target)
+        archive = shutil.make_archive(os.path.join(target, "rivulet"), "zip",
+                                      root_dir=os.path.dirname(package_dir), base_dir="rivulet")
+        spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED, "true")
