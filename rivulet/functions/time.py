@@ -32,3 +32,8 @@ def millis_to_timestamp(epoch_millis) -> Column:
 
 def timestamp_micros(ts) -> Column:
     return F.unix_micros(_col(ts))
+
+
+def utc_date(ts) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / 86_400_000_000).cast("int"))

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.time import utc_date
 from rivulet.operators import readings as reading_ops
 from rivulet.operators import routing, sensors, words
 from rivulet.streaming import keyed_state
@@ -59,7 +60,7 @@ def load_reading_table(lines: DataFrame, table_dir: str, quarantine_dir: str,
     parsed = reading_ops.parse_lines(lines)
     good = (parsed.filter(F.col("reason").isNull())
             .select("seq", "id", "timestamp", "temperature",
-                    F.to_date(F.col("arrived_at")).alias("arrival_date")))
+                    utc_date(F.col("arrived_at")).alias("arrival_date")))
     bad = parsed.filter(F.col("reason").isNotNull()).select(
         "seq", F.col("value").alias("text"), "reason", "arrived_at")
     run_to_files(good, table_dir, os.path.join(checkpoint_dir, "table"),
