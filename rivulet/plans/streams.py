@@ -49,9 +49,10 @@ def _run(spark: SparkSession, name: str, stream: DataFrame, partition_by=()) ->
 
 
 def file_running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the stored lines; one running total per word occurrence, in line order."""
+    """Stream the stored lines; one running total per word occurrence, in line order. Each
+    micro-batch is a JVM batch job joined with a per-word carry table."""
     lines = stream_table(spark, base_dir, "word_lines")
-    return _run(spark, "file_running_word_count", jobs.running_word_counts(lines))
+    return jobs.carried_word_counts(spark, lines, work_dir(spark, "file_running_word_count"))
 
 
 def socket_running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,26 +60,39 @@ def socket_running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     cannot be replayed into a test). Live use: ``sources.socket.socket_lines`` with
     ``id_col="line_no"``."""
     lines = stream_table(spark, base_dir, "word_lines")
-    return _run(spark, "socket_running_word_count", jobs.running_word_counts(lines))
+    return jobs.carried_word_counts(spark, lines, work_dir(spark, "socket_running_word_count"))
 
 
 def running_max_temperature(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming running maximum per sensor, keeping the sensor's first timestamp."""
     lines = stream_table(spark, base_dir, "sensor_lines")
-    return _run(spark, "running_max_temperature", jobs.running_max_readings(lines, True))
+    return jobs.carried_running_max(spark, lines, work_dir(spark, "running_max_temperature"), True)
 
 
 def running_max_latest_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming running maximum per sensor, carrying each reading's own timestamp."""
     lines = stream_table(spark, base_dir, "sensor_lines")
-    return _run(spark, "running_max_latest_time", jobs.running_max_readings(lines, False))
+    return jobs.carried_running_max(spark, lines, work_dir(spark, "running_max_latest_time"), False)
 
 
 def level_from_deltas_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stream form of the level job; equal rows to the batch form."""
     deltas = stream_table(spark, base_dir, "sensor_deltas")
     registry = read_table(spark, base_dir, "sensor_registry")
-    return _run(spark, "level_from_deltas", jobs.running_levels(deltas, registry))
+    return jobs.carried_levels(spark, deltas, registry, work_dir(spark, "level_from_deltas"))
+
+
+def running_max_keyed_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The running maximum with Python keyed state (one accumulator per sensor in the state
+    store) instead of the carry table; the same rows."""
+    lines = stream_table(spark, base_dir, "sensor_lines")
+    return _run(spark, "running_max_keyed_state", jobs.running_max_readings(lines, True))
+
+
+def running_word_count_keyed_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The running word count with Python keyed state; the same rows as the carry form."""
+    lines = stream_table(spark, base_dir, "word_lines")
+    return _run(spark, "running_word_count_keyed_state", jobs.running_word_counts(lines))
 
 
 def temperature_status_feed(spark: SparkSession, base_dir: str) -> DataFrame:

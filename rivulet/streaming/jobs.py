@@ -142,3 +142,52 @@ def running_word_counts_from_files(spark: SparkSession, folder: str, output_dir:
         "file_path", "line_no", F.posexplode(words.space_tokens_col("value")).alias("pos", "word"))
     counted = keyed_state.running_count(tokens, "word", ("file_path", "line_no", "pos"))
     run_to_files(counted, output_dir, checkpoint_dir, timeout_s=timeout_s)
+
+
+def carried_word_counts(spark: SparkSession, lines: DataFrame, work: str, id_col: str = "line_id",
+                        chunk_lines: int = words.DEFAULT_CHUNK_LINES,
+                        timeout_s: float | None = None) -> DataFrame:
+    """Running word count on a stream with the per-word carry table (no Python):
+    ``line_id, pos, word, cnt`` for every token."""
+    from rivulet.operators.prefix import span_chunk
+    from rivulet.streaming import carry
+
+    tokens = words.tokenize_space(lines, id_col)
+    out = carry.run_running(spark, tokens, ["word"], [id_col, "pos"],
+                            span_chunk(id_col, chunk_lines), {"_cnt": ("count", F.lit(1))},
+                            [id_col, "pos", "word", F.col("_cnt").alias("cnt")], work, timeout_s)
+    return carry.read_output(spark, out)
+
+
+def carried_running_max(spark: SparkSession, lines: DataFrame, work: str,
+                        keep_first_time: bool = True, span: int = sensors.DEFAULT_SEQ_SPAN,
+                        timeout_s: float | None = None) -> DataFrame:
+    """Running maximum temperature per sensor on a stream with the per-sensor carry table:
+    one row per well-formed line, with the first or the reading's own timestamp."""
+    from rivulet.operators.prefix import span_chunk
+    from rivulet.streaming import carry
+
+    aggs = {"_max": ("max", F.col("temperature"))}
+    if keep_first_time:
+        aggs["_first_ts"] = ("first", F.col("timestamp"))
+    stamp = F.col("_first_ts") if keep_first_time else F.col("timestamp")
+    out = carry.run_running(spark, reading_ops.readings(lines), ["id"], ["seq"],
+                            span_chunk("seq", span), aggs,
+                            ["seq", "id", stamp.alias("timestamp"), F.col("_max").alias("temperature")],
+                            work, timeout_s)
+    return carry.read_output(spark, out)
+
+
+def carried_levels(spark: SparkSession, deltas: DataFrame, registry: DataFrame, work: str,
+                   span: int = sensors.DEFAULT_SEQ_SPAN, timeout_s: float | None = None) -> DataFrame:
+    """Levels on a stream of deltas with the per-sensor carry table: base plus deltas so far."""
+    from rivulet.operators.prefix import span_chunk
+    from rivulet.streaming import carry
+
+    bases = registry.select(F.col("sensor_id").alias("_rk"), "base_temp")
+    joined = deltas.join(bases, deltas["sensor_id"] == bases["_rk"], "left").drop("_rk")
+    out = carry.run_running(spark, joined, ["sensor_id"], ["seq"], span_chunk("seq", span),
+                            {"_sum": ("sum", F.col("delta"))},
+                            ["seq", "sensor_id", "emitted_ms",
+                             (F.col("base_temp") + F.col("_sum")).alias("level")], work, timeout_s)
+    return carry.read_output(spark, out)

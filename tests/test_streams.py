@@ -26,6 +26,8 @@ CASES = [
     (plans.sensor_latest_upsert, sensor_plans.SENSOR_LATEST_SQL),
     (plans.word_count_upsert, word_plans.BATCH_WORD_COUNT_SQL),
     (plans.custom_source_ingest, plans.CUSTOM_SOURCE_SQL),
+    (plans.running_max_keyed_state, sensor_plans.RUNNING_MAX_FIRST_TIME_SQL),
+    (plans.running_word_count_keyed_state, word_plans.RUNNING_WORD_COUNT_SQL),
 ]
 
 
@@ -196,3 +198,41 @@ def test_number_lines_keeps_partition_order(spark):
     got = rows_of(number_lines(df))
     assert [r[1] for r in got] == list(range(50))
     assert [r[0] for r in got] == [f"line {i}" for i in range(50)]
+
+
+def test_carried_running_max_survives_restart(spark, sf_small, scratch):
+    files = _split_table(f"{sf_small}/sensor_lines.parquet", os.path.join(scratch, "all"), "l", 5)
+    inbox, work = os.path.join(scratch, "inbox"), os.path.join(scratch, "work")
+    schema = spark.read.parquet(f"{sf_small}/sensor_lines.parquet").schema
+    for upto in (2, 5):
+        _stage(files, inbox, upto)
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(inbox)
+        got = jobs.carried_running_max(spark, stream, work, keep_first_time=True, span=7,
+                                       timeout_s=300)
+    expected = sensors.running_max_first_time(
+        reading_ops.readings(spark.read.parquet(f"{sf_small}/sensor_lines.parquet")))
+    assert_same_bag(rows_of(got), rows_of(expected))
+
+
+def test_carried_word_counts_equal_batch_across_batches(spark, sf_small, scratch):
+    files = _split_table(f"{sf_small}/word_lines.parquet", os.path.join(scratch, "all"), "w", 4)
+    inbox, work = os.path.join(scratch, "inbox"), os.path.join(scratch, "work")
+    schema = spark.read.parquet(f"{sf_small}/word_lines.parquet").schema
+    for upto in (1, 4):
+        _stage(files, inbox, upto)
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "2").parquet(inbox)
+        got = jobs.carried_word_counts(spark, stream, work, chunk_lines=16, timeout_s=300)
+    batch = words.rolling_word_count(words.tokenize_space(
+        spark.read.parquet(f"{sf_small}/word_lines.parquet")))
+    assert_same_bag(rows_of(got), rows_of(batch))
+
+
+def test_carried_levels_equal_batch(spark, sf_small, scratch):
+    files = _split_table(f"{sf_small}/sensor_deltas.parquet", os.path.join(scratch, "all"), "d", 3)
+    inbox, work = os.path.join(scratch, "inbox"), os.path.join(scratch, "work")
+    _stage(files, inbox, 3)
+    schema = spark.read.parquet(f"{sf_small}/sensor_deltas.parquet").schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(inbox)
+    registry = spark.read.parquet(f"{sf_small}/sensor_registry.parquet")
+    got = jobs.carried_levels(spark, stream, registry, work, span=5, timeout_s=300)
+    assert_same_bag(rows_of(got), rows_of(sensor_plans.level_from_deltas(spark, sf_small)), rel=1e-9)
