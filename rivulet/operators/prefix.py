@@ -48,7 +48,7 @@ def _frame(w, frame: str):
     raise ValueError(f"unknown frame {frame!r}")
 
 
-def _running(kind: str, value: str, order_struct: str) -> Column:
+def _running(kind: str, value: str) -> Column:
     if kind == "count":
         return F.count(F.col(value))
     if kind == "sum":
@@ -118,11 +118,11 @@ def chunked_running(df: DataFrame, keys: Sequence[str], order: Sequence[str], ch
         if kind == "count" and frame == ROWS_UPTO:
             expr = F.row_number().over(Window.partitionBy(*part).orderBy(*order)).cast("bigint")
         elif kind == "first":
-            expr = _running(kind, f"_v_{name}", "_ord").over(
+            expr = _running(kind, f"_v_{name}").over(
                 Window.partitionBy(*part).orderBy(*order)
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         else:
-            expr = _running(kind, f"_v_{name}", "_ord").over(w)
+            expr = _running(kind, f"_v_{name}").over(w)
         local = local.withColumn(f"_l_{name}", expr)
 
     totals = local.groupBy(*part).agg(
