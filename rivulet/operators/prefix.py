@@ -108,10 +108,16 @@ def chunked_running(df: DataFrame, keys: Sequence[str], order: Sequence[str], ch
         if kind not in KINDS:
             raise ValueError(f"unsupported running aggregate {kind!r}")
     cols = df.columns
-    d = df.withColumn("_chunk", chunk).withColumn("_ord", F.struct(*[F.col(c) for c in order]))
+    # One struct key: never null itself, and equal when all its fields are equal or both null,
+    # so the window, the totals and the carry join share plain-equality keys and the join
+    # reuses the window's partitioning instead of shuffling the rows again.
+    key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+    # A null order value sorts first, so its rows belong to the lowest chunk.
+    d = (df.withColumn("_key", key).withColumn("_chunk", F.coalesce(chunk, F.lit(-(2 ** 63))))
+         .withColumn("_ord", F.struct(*[F.col(c) for c in order])))
     for name, (_, value) in aggs.items():
         d = d.withColumn(f"_v_{name}", value)
-    part = keys + ["_chunk"]
+    part = ["_key", "_chunk"]
     w = _frame(Window.partitionBy(*part).orderBy(*order), frame)
     local = d
     for name, (kind, _) in aggs.items():
@@ -125,18 +131,16 @@ def chunked_running(df: DataFrame, keys: Sequence[str], order: Sequence[str], ch
             expr = _running(kind, f"_v_{name}").over(w)
         local = local.withColumn(f"_l_{name}", expr)
 
-    totals = local.groupBy(*part).agg(
+    totals = d.groupBy(*part).agg(
         *[_chunk_total(kind, f"_v_{name}", "_ord").alias(f"_t_{name}")
           for name, (kind, _) in aggs.items()])
-    wc = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    wc = Window.partitionBy("_key").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
-        *[F.col(k).alias(f"_k_{k}") for k in part],
-        *[_carry(kind, f"_t_{name}").over(wc).alias(f"_c_{name}")
-          for name, (kind, _) in aggs.items()])
-    cond = [local[k].eqNullSafe(carry[f"_k_{k}"]) for k in part]
-    joined = local.join(carry, cond, "inner")
+        *part, *[_carry(kind, f"_t_{name}").over(wc).alias(f"_c_{name}")
+                 for name, (kind, _) in aggs.items()])
+    joined = local.join(carry, part, "inner")
     return joined.select(
-        *[joined[c] for c in cols],
+        *cols,
         *[_combine(kind, F.col(f"_c_{name}"), F.col(f"_l_{name}")).alias(name)
           for name, (kind, _) in aggs.items()])
 

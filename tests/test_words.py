@@ -56,3 +56,12 @@ def test_rolling_word_count_small_lines(spark):
 
 def test_tumbling_word_count_matches_sql(spark, sf_mid):
     assert_matches_sql(plans.tumbling_word_count(spark, sf_mid), plans.TUMBLING_WORD_COUNT_SQL, sf_mid)
+
+
+def test_rolling_count_keeps_null_keys_and_orders(spark):
+    # made up for the test: a null word and a null line id must still be counted
+    df = spark.createDataFrame([(None, 0, None), (1, 0, "a"), (2, 0, None), (3, 0, "a")],
+                               "line_id long, pos int, word string")
+    got = sorted(rows_of(words.rolling_word_count(df, chunk_lines=2)), key=repr)
+    expected = sorted([(None, 0, None, 1), (1, 0, "a", 1), (2, 0, None, 2), (3, 0, "a", 2)], key=repr)
+    assert got == expected
