@@ -31,6 +31,28 @@ def build_session(master: str = "local[*]", app_name: str = "rivulet",
     return spark
 
 
+def large_input_settings(cores: int, checkpoint_dir: str) -> dict[str, str]:
+    """Session settings for very large inputs on a cluster with ``cores`` executor cores.
+
+    Shuffles start with about three partitions per core and adaptive execution coalesces
+    them to ~256 MiB each and splits skewed join partitions; scans cut files into 256 MiB
+    splits; stream state lives in RocksDB; checkpoints and stream sinks go to the shared
+    ``checkpoint_dir``. Pass the result as ``extra`` to ``build_session``.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(max(200, 3 * cores)),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.checkpoint.dir": checkpoint_dir,
+        "spark.sql.session.timeZone": UTC,
+    }
+
+
 def ensure_utc(spark: SparkSession) -> None:
     """Epoch numbers and timestamps in these jobs are UTC; pin the session zone."""
     if spark.conf.get("spark.sql.session.timeZone", None) != UTC:
