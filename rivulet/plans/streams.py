@@ -183,9 +183,17 @@ def hot_pages_window_stream(spark: SparkSession, base_dir: str,
 
 
 def ad_click_limit_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Alerts for user-ad pairs passing 100 clicks in a UTC day, from the click stream."""
+    """An alert for each user-ad pair passing 100 clicks in a UTC day, from the click stream,
+    with the JVM carry table of per-pair counts (expired after two days)."""
     clicks = stream_table(spark, base_dir, "ad_clicks")
-    return _run(spark, "ad_click_limit_alerts", analytics.click_limit_alerts(clicks))
+    return analytics.click_limit_alerts_carried(spark, clicks, work_dir(spark, "ad_click_limit_alerts"))
+
+
+def ad_click_limit_alerts_keyed_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The click-limit alerts with Python keyed state and event-time timeouts: an alert row
+    when a pair passes the limit and a total row when its day closes."""
+    clicks = stream_table(spark, base_dir, "ad_clicks")
+    return _run(spark, "ad_click_limit_alerts_keyed_state", analytics.click_limit_alerts(clicks))
 
 
 def order_pay_timeout_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ and overwrites its own output, so every row is written once.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,8 +63,11 @@ def carry_schema(batch: DataFrame, keys: Sequence[str], aggs: dict[str, tuple[st
 
 def running_batch(spark: SparkSession, batch: DataFrame, batch_id: int, keys: Sequence[str],
                   order: Sequence[str], chunk: Column, aggs: dict[str, tuple[str, Column]],
-                  out_dir: str, carry_dir: str, output: Sequence[str | Column]) -> None:
-    """Process one micro-batch (see the module docstring)."""
+                  out_dir: str, carry_dir: str, output: Sequence[str | Column],
+                  keep: Column | None = None,
+                  retain: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Process one micro-batch (see the module docstring). ``keep`` filters the rows written
+    (for alerts); ``retain`` filters the carry table before it is stored (to expire keys)."""
     keys, order = list(keys), list(order)
     schema = carry_schema(batch, keys, aggs)
     local = chunked_running(batch, keys, order, chunk, aggs, ROWS_UPTO)
@@ -77,19 +80,22 @@ def running_batch(spark: SparkSession, batch: DataFrame, batch_id: int, keys: Se
         rows = local.join(prior, keys, "left")
         for name, (kind, _) in aggs.items():
             rows = rows.withColumn(name, _combine(kind, F.col(f"_b_{name}"), F.col(name)))
+        if keep is not None:
+            rows = rows.filter(keep)
         rows.select(*output).write.mode("overwrite").parquet(
             os.path.join(out_dir, f"{BATCH_PREFIX}{batch_id}"))
         merged = before.alias("b").join(totals.alias("t"), keys, "full_outer").select(
             *keys, *[_combine(kind, F.col(f"b.{n}"), F.col(f"t.{n}")).alias(n)
                      for n, (kind, _) in aggs.items()])
-        return {"carry": merged}
+        return {"carry": retain(merged) if retain is not None else merged}
 
     merge_batch(spark, carry_dir, {"carry": schema}, batch_id, merge)
 
 
 def run_running(spark: SparkSession, stream: DataFrame, keys: Sequence[str], order: Sequence[str],
                 chunk: Column, aggs: dict[str, tuple[str, Column]], output: Sequence[str | Column],
-                work_dir: str, timeout_s: float | None = None) -> str:
+                work_dir: str, timeout_s: float | None = None, keep: Column | None = None,
+                retain: Callable[[DataFrame], DataFrame] | None = None) -> str:
     """Run a running aggregate over everything available in ``stream``; returns the output
     folder (one ``batch_id=`` folder per micro-batch)."""
     out_dir = os.path.join(work_dir, "out")
@@ -100,7 +106,7 @@ def run_running(spark: SparkSession, stream: DataFrame, keys: Sequence[str], ord
         batch.persist()
         try:
             running_batch(spark, batch, batch_id, keys, order, chunk, aggs, out_dir, carry_dir,
-                          output)
+                          output, keep, retain)
         finally:
             batch.unpersist()
 
