@@ -61,3 +61,16 @@ def test_stream_fan_out_writes_three_outputs(spark, sf_small, scratch):
                            ("filter", reading_ops.filter_prefix(lines))]:
         got = spark.read.parquet(os.path.join(out, name)).drop("batch_id")
         assert_same_bag(rows_of(got), rows_of(expected))
+
+
+def test_labelled_outputs_share_one_sink(spark, scratch, capsys):
+    from rivulet.streaming.sinks import labelled, print_labelled
+
+    a = spark.createDataFrame([(1,), (2,)], "value int")
+    b = spark.createDataFrame([(3,)], "value int")
+    both = labelled(a, "first").unionByName(labelled(b, "second"))
+    both.write.partitionBy("label").parquet(os.path.join(scratch, "out"))
+    back = spark.read.parquet(os.path.join(scratch, "out"))
+    assert sorted(rows_of(back.select("label", "value"))) == [("first", 1), ("first", 2), ("second", 3)]
+    print_labelled(b, "second")
+    assert "second" in capsys.readouterr().out
