@@ -236,3 +236,23 @@ def test_carried_levels_equal_batch(spark, sf_small, scratch):
     registry = spark.read.parquet(f"{sf_small}/sensor_registry.parquet")
     got = jobs.carried_levels(spark, stream, registry, work, span=5, timeout_s=300)
     assert_same_bag(rows_of(got), rows_of(sensor_plans.level_from_deltas(spark, sf_small)), rel=1e-9)
+
+
+def test_replay_source_resumes_from_recorded_positions(spark, sf_small, scratch):
+    from rivulet.sources.custom import TableReplaySource
+
+    spark.dataSource.register(TableReplaySource)
+    table = pq.read_table(f"{sf_small}/sensor_deltas.parquet")
+    half = table.num_rows // 2
+    inbox, out, ckpt = (os.path.join(scratch, d) for d in ("inbox", "out", "ckpt"))
+    os.makedirs(inbox)
+    pq.write_table(table.slice(0, half), os.path.join(inbox, "a.parquet"))
+    for _ in range(2):
+        stream = (spark.readStream.format("table_replay").option("path", inbox)
+                  .option("numPartitions", "3").load())
+        run_to_files(stream, out, ckpt, timeout_s=300)
+        pq.write_table(table.slice(half), os.path.join(inbox, "b.parquet"))
+    got = spark.read.parquet(out)
+    assert got.count() == table.num_rows
+    assert got.select("seq").distinct().count() == table.num_rows
+    assert_same_bag(rows_of(got), rows_of(spark.read.parquet(f"{sf_small}/sensor_deltas.parquet")))
