@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rivulet.operators import access_log as access_log_ops
 from rivulet.operators import kafka as kafka_ops
 from rivulet.session import ship_package, work_dir
-from rivulet.sources.custom import TableReplaySource
+from rivulet.sources.custom import TableReplaySource, register_replay_source
 from rivulet.sources.tables import read_table, table_path
 from rivulet.sources.tables import stream_table as _stream_table
 from rivulet.streaming import analytics, jobs
@@ -131,7 +131,7 @@ def word_count_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 def custom_source_ingest(spark: SparkSession, base_dir: str, partitions: int = 8) -> DataFrame:
     """Ingest the generator's deltas through the user-defined replay source, labelled."""
     ship_package(spark)
-    spark.dataSource.register(TableReplaySource)
+    register_replay_source(spark)
     stream = (spark.readStream.format(TableReplaySource.name())
               .option("path", table_path(base_dir, "sensor_deltas"))
               .option("orderColumn", "seq").option("numPartitions", str(partitions)).load())

@@ -6,7 +6,7 @@ of that column, so a restarted query resumes after the last committed micro-batc
 micro-batch's range is cut into partitions that executors read in parallel, each in
 order. Register it once per session:
 
-    spark.dataSource.register(TableReplaySource)
+    register_replay_source(spark)
     stream = (spark.readStream.format("table_replay")
               .option("path", ".../sensor_deltas.parquet").option("numPartitions", 8).load())
 """
@@ -38,6 +38,21 @@ def _ddl(schema: pa.Schema) -> str:
     return ", ".join(parts)
 
 
+def register_replay_source(spark) -> None:
+    """Register ``TableReplaySource`` with the session under the name ``table_replay``.
+
+    Spark plans a Python streaming source in a separate Python process on the driver, which
+    sees neither the driver's import path nor files added for executors. This module is
+    therefore pickled by value, so that process receives the source's code itself.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(TableReplaySource)
+
+
 @dataclass
 class RangePartition(InputPartition):
     low: int

@@ -11,10 +11,12 @@ SCRIPT = """
 import sys
 sys.path.insert(0, {repo!r})
 from rivulet.session import build_session
-from rivulet.plans import custom
+from rivulet.plans import custom, streams
 spark = build_session("local[2]", "ship-check", 2)
 spark.sparkContext.setCheckpointDir({ckpt!r})
 print("rows", custom.custom_line_filter(spark, {base!r}).count())
+print("replayed", streams.custom_source_ingest(spark, {base!r}).count())
+print("running", streams.running_max_keyed_state(spark, {base!r}).count())
 spark.stop()
 """
 
@@ -31,4 +33,4 @@ def test_python_workers_import_the_package_from_any_directory(sf_small):
     done = subprocess.run([sys.executable, "-c", script], cwd=elsewhere, env=env,
                           capture_output=True, text=True, timeout=600)
     assert done.returncode == 0, done.stderr[-2000:]
-    assert "rows " in done.stdout
+    assert "rows " in done.stdout and "replayed " in done.stdout and "running " in done.stdout

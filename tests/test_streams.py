@@ -239,9 +239,9 @@ def test_carried_levels_equal_batch(spark, sf_small, scratch):
 
 
 def test_replay_source_resumes_from_recorded_positions(spark, sf_small, scratch):
-    from rivulet.sources.custom import TableReplaySource
+    from rivulet.sources.custom import register_replay_source
 
-    spark.dataSource.register(TableReplaySource)
+    register_replay_source(spark)
     table = pq.read_table(f"{sf_small}/sensor_deltas.parquet")
     half = table.num_rows // 2
     inbox, out, ckpt = (os.path.join(scratch, d) for d in ("inbox", "out", "ckpt"))
