@@ -191,3 +191,30 @@ def carried_levels(spark: SparkSession, deltas: DataFrame, registry: DataFrame,
                             ["seq", "sensor_id", "emitted_ms",
                              (F.col("base_temp") + F.col("_sum")).alias("level")], work, timeout_s)
     return carry.read_output(spark, out)
+
+
+def ingest_kafka_values(records: DataFrame, topic: str, label: str, out_dir: str,
+                        checkpoint_dir: str, redelivery_delay: str = "10 minutes",
+                        timeout_s: float | None = None) -> None:
+    """Write every distinct record of ``topic`` as ``label, kpartition, koffset, value`` to
+    a file sink; offsets resume from the checkpoint after a stop."""
+    from rivulet.operators import kafka as kafka_ops
+
+    run_to_files(kafka_ops.topic_values(records, topic, label, redelivery_delay), out_dir,
+                 checkpoint_dir, timeout_s=timeout_s)
+
+
+def ingest_kafka_readings(records: DataFrame, table_dir: str, quarantine_dir: str,
+                          checkpoint_dir: str, topic: str = "sensors",
+                          redelivery_delay: str = "10 minutes",
+                          timeout_s: float | None = None) -> None:
+    """Parse distinct sensor records into readings (``kpartition, koffset, id, timestamp,
+    temperature``) and quarantine bad ones with partition, offset and reason."""
+    from rivulet.operators import kafka as kafka_ops
+
+    parsed = kafka_ops.parse_sensor_records(records, topic, redelivery_delay)
+    good = parsed.filter(F.col("reason").isNull()).drop("reason")
+    bad = parsed.filter(F.col("reason").isNotNull()).select("kpartition", "koffset", "reason")
+    run_to_files(good, table_dir, os.path.join(checkpoint_dir, "readings"), timeout_s=timeout_s)
+    run_to_files(bad, quarantine_dir, os.path.join(checkpoint_dir, "quarantine"),
+                 timeout_s=timeout_s)

@@ -256,3 +256,20 @@ def test_replay_source_resumes_from_recorded_positions(spark, sf_small, scratch)
     assert got.count() == table.num_rows
     assert got.select("seq").distinct().count() == table.num_rows
     assert_same_bag(rows_of(got), rows_of(spark.read.parquet(f"{sf_small}/sensor_deltas.parquet")))
+
+
+def test_kafka_stream_ingest_resumes_without_repeats(spark, sf_mid, scratch):
+    src = f"{sf_mid}/kafka_messages.parquet"
+    files = _split_table(src, os.path.join(scratch, "all"), "k", 3)
+    inbox = os.path.join(scratch, "inbox")
+    raw, good, bad, ck1, ck2 = (os.path.join(scratch, d) for d in ("raw", "good", "bad", "c1", "c2"))
+    schema = spark.read.parquet(src).schema
+    for upto in (1, 3):
+        _stage(files, inbox, upto)
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(inbox)
+        jobs.ingest_kafka_values(stream, "sensors", "sensor", raw, ck1, "1 day", timeout_s=300)
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(inbox)
+        jobs.ingest_kafka_readings(stream, good, bad, ck2, redelivery_delay="1 day", timeout_s=300)
+    assert_same_bag(rows_of(spark.read.parquet(raw)), rows_of(plans.kafka_raw_ingest(spark, sf_mid)))
+    assert_same_bag(rows_of(spark.read.parquet(good)), rows_of(plans.kafka_sensor_ingest(spark, sf_mid)))
+    assert_same_bag(rows_of(spark.read.parquet(bad)), rows_of(plans.kafka_sensor_rejects(spark, sf_mid)))
