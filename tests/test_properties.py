@@ -100,3 +100,60 @@ def test_running_count_ends_at_batch_count_for_any_chunking(spark, lines, chunk)
         assert cnt == last.get(word, 0) + 1
         last[word] = cnt
     assert_same_bag(list(last.items()), rows_of(words.word_count(df)))
+
+
+LOGIN_ROWS = st.lists(st.tuples(st.integers(1, 3), st.sampled_from(["fail", "FAIL ", "success", "other"]),
+                                st.integers(0, 12)), min_size=1, max_size=30)
+
+
+def brute_force_alerts(rows, window=2):
+    events = {(u, t, s.strip().lower()) for u, s, t in rows if s.strip().lower() in ("fail", "success")}
+    alerts = set()
+    for u, t2, s in events:
+        if s != "fail":
+            continue
+        earlier = [t for uu, t, ss in events if uu == u and ss == "fail" and t2 - window <= t < t2]
+        if not earlier:
+            continue
+        t1 = max(earlier)
+        if not any(uu == u and ss == "success" and t1 <= t <= t2 for uu, t, ss in events):
+            alerts.add((u, t1, t2))
+    return alerts
+
+
+@SETTINGS
+@given(LOGIN_ROWS, st.integers(min_value=1, max_value=5))
+def test_login_alerts_equal_brute_force(spark, rows, span):
+    from rivulet.operators import logins
+
+    df = spark.createDataFrame([(u, None, s, t) for u, s, t in rows],
+                               "user_id long, ip string, status string, ts long")
+    assert set(rows_of(logins.fail_alerts(df, 2, span=span))) == brute_force_alerts(rows)
+
+
+VIEW_ROWS = st.lists(st.tuples(st.integers(1, 4), st.integers(0, 3 * 3600)), min_size=1, max_size=40)
+
+
+@SETTINGS
+@given(VIEW_ROWS)
+def test_hot_items_equal_brute_force(spark, rows):
+    from collections import Counter
+
+    from rivulet.operators import clickstream
+
+    df = spark.createDataFrame([(1, item, 1, "pv", ts) for item, ts in rows],
+                               "user_id long, item_id long, category_id long, behavior string, ts long")
+    counts = Counter()
+    for item, ts in rows:
+        first = ts // 300 * 300 - 3600 + 300
+        for start in range(first, ts // 300 * 300 + 1, 300):
+            counts[(start, item)] += 1
+    expected = set()
+    for start in {s for s, _ in counts}:
+        ranked = sorted(((-n, i) for (s, i), n in counts.items() if s == start))[:3]
+        for rank, (neg, item) in enumerate(ranked, 1):
+            expected.add((start + 3600, rank, item, -neg))
+    got = {(int(r[0].timestamp()) if r[0].tzinfo else
+            int((r[0] - r[0].__class__(1970, 1, 1)).total_seconds()), r[1], r[2], r[3])
+           for r in rows_of(clickstream.hot_items(df))}
+    assert got == expected
