@@ -56,7 +56,10 @@ def carry_schema(batch: DataFrame, keys: Sequence[str], aggs: dict[str, tuple[st
     """DDL of the carry table: the keys and one accumulator per aggregate."""
     fields = [f"{k} {batch.schema[k].dataType.simpleString()}" for k in keys]
     for name, (kind, value) in aggs.items():
-        dtype = "bigint" if kind == "count" else batch.select(value.alias("v")).schema["v"].dataType.simpleString()
+        if kind == "count":
+            dtype = "bigint"
+        else:
+            dtype = batch.select(value.alias("v")).schema["v"].dataType.simpleString()
         fields.append(f"{name} {dtype}")
     return ", ".join(fields)
 
@@ -75,18 +78,21 @@ def running_batch(spark: SparkSession, batch: DataFrame, batch_id: int, keys: Se
         *[_total(kind, value, F.struct(*order)).alias(name) for name, (kind, value) in aggs.items()])
 
     def merge(current: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        before = current["carry"]
-        prior = before.select(*keys, *[F.col(n).alias(f"_b_{n}") for n in aggs])
-        rows = local.join(prior, keys, "left")
+        # Keys are matched as one struct, so keys with null fields find their carry too.
+        before = current["carry"].withColumn("_key", F.struct(*keys))
+        prior = before.select("_key", *[F.col(n).alias(f"_b_{n}") for n in aggs])
+        rows = local.withColumn("_key", F.struct(*keys)).join(prior, "_key", "left")
         for name, (kind, _) in aggs.items():
             rows = rows.withColumn(name, _combine(kind, F.col(f"_b_{name}"), F.col(name)))
         if keep is not None:
             rows = rows.filter(keep)
         rows.select(*output).write.mode("overwrite").parquet(
             os.path.join(out_dir, f"{BATCH_PREFIX}{batch_id}"))
-        merged = before.alias("b").join(totals.alias("t"), keys, "full_outer").select(
-            *keys, *[_combine(kind, F.col(f"b.{n}"), F.col(f"t.{n}")).alias(n)
-                     for n, (kind, _) in aggs.items()])
+        now = totals.withColumn("_key", F.struct(*keys))
+        merged = before.alias("b").join(now.alias("t"), "_key", "full_outer").select(
+            *[F.coalesce(F.col(f"b.{k}"), F.col(f"t.{k}")).alias(k) for k in keys],
+            *[_combine(kind, F.col(f"b.{n}"), F.col(f"t.{n}")).alias(n)
+              for n, (kind, _) in aggs.items()])
         return {"carry": retain(merged) if retain is not None else merged}
 
     merge_batch(spark, carry_dir, {"carry": schema}, batch_id, merge)
