@@ -218,3 +218,14 @@ def ingest_kafka_readings(records: DataFrame, table_dir: str, quarantine_dir: st
     run_to_files(good, table_dir, os.path.join(checkpoint_dir, "readings"), timeout_s=timeout_s)
     run_to_files(bad, quarantine_dir, os.path.join(checkpoint_dir, "quarantine"),
                  timeout_s=timeout_s)
+
+
+def upsert_word_totals_from_files(spark: SparkSession, folder: str, table_dir: str,
+                                  checkpoint_dir: str, timeout_s: float | None = None) -> None:
+    """Merge word counts of the text files that arrived in ``folder`` since the last run into
+    the totals table. The file stream lists only files it has not processed; files already
+    recorded in the table are skipped as well, so a rerun adds nothing."""
+    from rivulet.sources.text import stream_text_lines
+
+    upsert_word_totals(spark, stream_text_lines(spark, folder), table_dir, checkpoint_dir,
+                       timeout_s)

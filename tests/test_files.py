@@ -74,3 +74,14 @@ def test_labelled_outputs_share_one_sink(spark, scratch, capsys):
     assert sorted(rows_of(back.select("label", "value"))) == [("first", 1), ("first", 2), ("second", 3)]
     print_labelled(b, "second")
     assert "second" in capsys.readouterr().out
+
+
+def test_word_totals_from_text_files_merge_each_file_once(spark, scratch):
+    inbox, table, ckpt = (os.path.join(scratch, d) for d in ("in", "table", "ck"))
+    _write(inbox, "a.txt", "hello world\nhello\n", 1_700_000_000)
+    jobs.upsert_word_totals_from_files(spark, inbox, table, ckpt, timeout_s=300)
+    jobs.upsert_word_totals_from_files(spark, inbox, table, ckpt, timeout_s=300)
+    _write(inbox, "b.txt", "world  java\n", 1_700_000_010)
+    jobs.upsert_word_totals_from_files(spark, inbox, table, ckpt, timeout_s=300)
+    got = rows_of(jobs.read_word_totals(spark, table))
+    assert_same_bag(got, [("hello", 2), ("world", 2), ("java", 1), ("", 1)])
