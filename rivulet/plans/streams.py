@@ -251,3 +251,9 @@ def stream_tumbling_count(spark: SparkSession, base_dir: str, delay: str = "1 mi
     records = stream_table(spark, base_dir, "kafka_messages")
     return _run(spark, "stream_tumbling_count",
                 kafka_ops.windowed_word_counts(records, "words", redelivery_delay=delay))
+
+
+def late_access_lines_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Late web log lines written to a side output as the log streams in."""
+    reqs = access_log_ops.requests(stream_table(spark, base_dir, "access_log"))
+    return analytics.late_lines_carried(spark, reqs, work_dir(spark, "late_access_lines_stream"))

@@ -68,12 +68,14 @@ def running_batch(spark: SparkSession, batch: DataFrame, batch_id: int, keys: Se
                   order: Sequence[str], chunk: Column, aggs: dict[str, tuple[str, Column]],
                   out_dir: str, carry_dir: str, output: Sequence[str | Column],
                   keep: Column | None = None,
-                  retain: Callable[[DataFrame], DataFrame] | None = None) -> None:
+                  retain: Callable[[DataFrame], DataFrame] | None = None,
+                  frame: str = ROWS_UPTO) -> None:
     """Process one micro-batch (see the module docstring). ``keep`` filters the rows written
-    (for alerts); ``retain`` filters the carry table before it is stored (to expire keys)."""
+    (for alerts); ``retain`` filters the carry table before it is stored (to expire keys);
+    ``frame`` is ``ROWS_UPTO`` (this row included) or ``ROWS_BEFORE`` (rows before it)."""
     keys, order = list(keys), list(order)
     schema = carry_schema(batch, keys, aggs)
-    local = chunked_running(batch, keys, order, chunk, aggs, ROWS_UPTO)
+    local = chunked_running(batch, keys, order, chunk, aggs, frame)
     totals = batch.groupBy(*keys).agg(
         *[_total(kind, value, F.struct(*order)).alias(name) for name, (kind, value) in aggs.items()])
 
@@ -101,7 +103,8 @@ def running_batch(spark: SparkSession, batch: DataFrame, batch_id: int, keys: Se
 def run_running(spark: SparkSession, stream: DataFrame, keys: Sequence[str], order: Sequence[str],
                 chunk: Column, aggs: dict[str, tuple[str, Column]], output: Sequence[str | Column],
                 work_dir: str, timeout_s: float | None = None, keep: Column | None = None,
-                retain: Callable[[DataFrame], DataFrame] | None = None) -> str:
+                retain: Callable[[DataFrame], DataFrame] | None = None,
+                frame: str = ROWS_UPTO) -> str:
     """Run a running aggregate over everything available in ``stream``; returns the output
     folder (one ``batch_id=`` folder per micro-batch)."""
     out_dir = os.path.join(work_dir, "out")
@@ -112,7 +115,7 @@ def run_running(spark: SparkSession, stream: DataFrame, keys: Sequence[str], ord
         batch.persist()
         try:
             running_batch(spark, batch, batch_id, keys, order, chunk, aggs, out_dir, carry_dir,
-                          output, keep, retain)
+                          output, keep, retain, frame)
         finally:
             batch.unpersist()
 
