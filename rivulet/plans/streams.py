@@ -257,3 +257,19 @@ def late_access_lines_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Late web log lines written to a side output as the log streams in."""
     reqs = access_log_ops.requests(stream_table(spark, base_dir, "access_log"))
     return analytics.late_lines_carried(spark, reqs, work_dir(spark, "late_access_lines_stream"))
+
+
+def out_of_order_readings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings that arrive behind a later-stamped reading of the same sensor, on the stream."""
+    from rivulet.operators import readings as reading_ops
+
+    rd = reading_ops.readings(stream_table(spark, base_dir, "sensor_lines"))
+    return analytics.out_of_order_carried(spark, rd, work_dir(spark, "out_of_order_readings_stream"))
+
+
+def sensor_window_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-sensor one-minute statistics of reading time on the stream, each window once closed."""
+    from rivulet.operators import readings as reading_ops
+
+    rd = reading_ops.readings(stream_table(spark, base_dir, "sensor_lines"))
+    return _run(spark, "sensor_window_stats_stream", analytics.sensor_window_stats_stream(rd))
