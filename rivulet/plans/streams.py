@@ -273,3 +273,10 @@ def sensor_window_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
     rd = reading_ops.readings(stream_table(spark, base_dir, "sensor_lines"))
     return _run(spark, "sensor_window_stats_stream", analytics.sensor_window_stats_stream(rd))
+
+
+def unique_visitors_hourly_approx_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketched distinct viewers per hour on the clickstream stream, each hour once closed."""
+    events = stream_table(spark, base_dir, "user_behavior")
+    return _run(spark, "unique_visitors_hourly_approx_stream",
+                analytics.hourly_visitors_approx_stream(events))
