@@ -308,6 +308,6 @@ def sensor_latest_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 def multi_source_labelled_ingest(spark: SparkSession, base_dir: str,
                                  collection: Sequence[tuple] = ()) -> DataFrame:
     """A given list of readings, the integers 1 to 9 and the raw lines, each with its label."""
-    from rivulet.sources.collections import labelled_sources
+    from rivulet.sources.in_memory import labelled_sources
 
     return labelled_sources(spark, collection, range(1, 10), lines(spark, base_dir))
