@@ -23,6 +23,30 @@ from rivulet.streaming.sinks import run_to_files
 
 from rivulet.plans.sensors import READINGS_CTE
 
+from rivulet.plans.events import HOT_ITEMS_WINDOW_SQL, HOT_PAGES_WINDOW_SQL, _ACCESS_REQUESTS
+from rivulet.plans.sensors import SENSOR_WINDOW_STATS_SQL
+
+#: Stream forms over a whole stored table (one micro-batch): exactly the windows whose end the
+#: final watermark (latest event time minus the lateness) has reached.
+HOT_ITEMS_STREAM_SQL = f"""
+SELECT * FROM ({HOT_ITEMS_WINDOW_SQL})
+WHERE window_end <= (SELECT make_timestamp((max(ts) - 1200) * 1000000) FROM user_behavior
+                     WHERE lower(trim(behavior)) = 'pv')
+"""
+
+HOT_PAGES_STREAM_SQL = f"""
+SELECT * FROM ({HOT_PAGES_WINDOW_SQL})
+WHERE window_end <= (SELECT max(event_time) - INTERVAL 20 MINUTE
+                     FROM ({_ACCESS_REQUESTS}) WHERE event_time IS NOT NULL)
+"""
+
+SENSOR_WINDOW_STATS_STREAM_SQL = f"""
+WITH {READINGS_CTE}
+SELECT * FROM ({SENSOR_WINDOW_STATS_SQL.replace(f"WITH {READINGS_CTE}", "")})
+WHERE window_start + INTERVAL 1 MINUTE
+      <= (SELECT make_timestamp((max(timestamp) - 3600000) * 1000) FROM readings)
+"""
+
 READING_TABLE_LOAD_SQL = f"""
 WITH {READINGS_CTE}
 SELECT seq, id, timestamp, temperature, make_timestamp(epoch_us(arrived_at))::DATE AS arrival_date

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from rivulet.operators import kafka as kafka_ops
 from rivulet.operators import readings as reading_ops
 from rivulet.operators import sensors, words
+from rivulet.plans import events as events_plans
 from rivulet.plans import sensors as sensor_plans
 from rivulet.plans import streams as plans
 from rivulet.plans import words as word_plans
@@ -28,6 +29,11 @@ CASES = [
     (plans.custom_source_ingest, plans.CUSTOM_SOURCE_SQL),
     (plans.running_max_keyed_state, sensor_plans.RUNNING_MAX_FIRST_TIME_SQL),
     (plans.running_word_count_keyed_state, word_plans.RUNNING_WORD_COUNT_SQL),
+    (plans.hot_items_window_stream, plans.HOT_ITEMS_STREAM_SQL),
+    (plans.hot_pages_window_stream, plans.HOT_PAGES_STREAM_SQL),
+    (plans.sensor_window_stats_stream, plans.SENSOR_WINDOW_STATS_STREAM_SQL),
+    (plans.late_access_lines_stream, events_plans.LATE_ACCESS_LINES_SQL),
+    (plans.out_of_order_readings_stream, sensor_plans.OUT_OF_ORDER_READINGS_SQL),
 ]
 
 
