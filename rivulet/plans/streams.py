@@ -23,7 +23,9 @@ from rivulet.streaming.sinks import run_to_files
 
 from rivulet.plans.sensors import READINGS_CTE
 
-from rivulet.plans.events import HOT_ITEMS_WINDOW_SQL, HOT_PAGES_WINDOW_SQL, _ACCESS_REQUESTS
+from rivulet.plans.events import (
+    AD_CLICK_BLACKLIST_SQL, HOT_ITEMS_WINDOW_SQL, HOT_PAGES_WINDOW_SQL, _ACCESS_REQUESTS,
+)
 from rivulet.plans.sensors import SENSOR_WINDOW_STATS_SQL
 
 #: Stream forms over a whole stored table (one micro-batch): exactly the windows whose end the
@@ -47,6 +49,11 @@ WHERE window_start + INTERVAL 1 MINUTE
       <= (SELECT make_timestamp((max(timestamp) - 3600000) * 1000) FROM readings)
 """
 
+#: One alert per blacklisted user, ad and day, at the click that passed the limit.
+CLICK_LIMIT_ALERTS_SQL = f"""
+SELECT user_id, ad_id, day, 101::BIGINT AS clicks FROM ({AD_CLICK_BLACKLIST_SQL})
+"""
+
 READING_TABLE_LOAD_SQL = f"""
 WITH {READINGS_CTE}
 SELECT seq, id, timestamp, temperature, make_timestamp(epoch_us(arrived_at))::DATE AS arrival_date

@@ -34,6 +34,7 @@ CASES = [
     (plans.sensor_window_stats_stream, plans.SENSOR_WINDOW_STATS_STREAM_SQL),
     (plans.late_access_lines_stream, events_plans.LATE_ACCESS_LINES_SQL),
     (plans.out_of_order_readings_stream, sensor_plans.OUT_OF_ORDER_READINGS_SQL),
+    (plans.ad_click_limit_alerts, plans.CLICK_LIMIT_ALERTS_SQL),
 ]
 
 
