@@ -34,3 +34,13 @@ def test_python_workers_import_the_package_from_any_directory(sf_small):
                           capture_output=True, text=True, timeout=600)
     assert done.returncode == 0, done.stderr[-2000:]
     assert "rows " in done.stdout and "replayed " in done.stdout and "running " in done.stdout
+
+
+def test_large_input_settings_scale_with_cores():
+    from rivulet.session import large_input_settings
+
+    settings = large_input_settings(4000, "hdfs:///shared/ck")
+    assert settings["spark.sql.shuffle.partitions"] == "12000"
+    assert settings["spark.checkpoint.dir"] == "hdfs:///shared/ck"
+    assert settings["spark.sql.adaptive.enabled"] == "true"
+    assert large_input_settings(8, "/x")["spark.sql.shuffle.partitions"] == "200"
