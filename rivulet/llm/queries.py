@@ -5,13 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import exact_dedup, sharding
-from rivulet.session import work_dir
+from rivulet.llm import exact_dedup, language, quality, sharding, toxicity
+from rivulet.llm.common import held_out, stored
+from rivulet.session import ship_package, work_dir
 from rivulet.sources.tables import read_table
 
 SHARDS = 16
 
 
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt from labels outside the held-out fifth."""
+    ship_package(spark)
+    docs, fold = read_table(spark, base_dir, "documents"), held_out(F.col("doc_id"), 5, 0)
+    model = toxicity.fit_toxicity(docs, read_table(spark, base_dir, "labels").where(~fold))
+    return model.score(docs).select("doc_id", fold.alias("held_out"), "score",
+                                    (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's language, learnt from the languages outside the held-out quarter."""
+    ship_package(spark)
+    docs, fold = read_table(spark, base_dir, "documents"), held_out(F.col("doc_id"), 4, 2)
+    profiles = language.fit_profiles(docs.where(~fold))
+    return (docs.select("doc_id", fold.alias("held_out"), language.identify(F.col("text"), profiles).alias("found"))
+            .select("doc_id", "held_out", "found.lang_pred", "found.score"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's quality, learnt from labels outside the held-out third."""
+    ship_package(spark)
+    fold = held_out(F.col("doc_id"), 3, 1)
+    labels = read_table(spark, base_dir, "labels").where(~fold).select("doc_id", "quality")
+    docs = read_table(spark, base_dir, "documents")
+    described = stored(docs.select("doc_id", quality.text_statistics("text").alias("statistics")), "statistics")
+    model = quality.fit_quality(described.join(labels, "doc_id"))
+    return (described.select("doc_id", fold.alias("held_out"), model.score(F.col("statistics")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the one that stays of its equal texts, from a fresh digest index."""
     index = exact_dedup.DigestIndex(spark, work_dir(spark, "digest-index"))
