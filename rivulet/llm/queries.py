@@ -2,15 +2,35 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import exact_dedup, language, quality, sharding, toxicity
+from rivulet.llm import (
+    bpe,
+    decontaminate,
+    exact_dedup,
+    html_text,
+    language,
+    passages,
+    quality,
+    sharding,
+    toxicity,
+)
 from rivulet.llm.common import held_out, stored
 from rivulet.session import ship_package, work_dir
 from rivulet.sources.tables import read_table
 
 SHARDS = 16
+VOCABULARY = "word_bpe_49k.json"
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its words counted, those in repeated 20-word windows removed."""
+    ship_package(spark)
+    kept = passages.remove_repeats(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -22,6 +42,33 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
                                     (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def token_ids(spark: SparkSession, base_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document encoded and decoded again, as token counts and digests.
+
+    ``vocabulary`` is a tokenizer file; without one, the word vocabulary in the folder that
+    ``TOKENIZER_DIR`` names is used.
+    """
+    ship_package(spark)
+    columns = bpe.BpeColumns(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    ids = read_table(spark, base_dir, "documents").select("doc_id", columns.encode(F.col("text")).alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                      F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                      F.sha2(columns.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with its score and overlaps."""
+    ship_package(spark)
+    return decontaminate.find_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    ship_package(spark)
+    found = html_text.extract_text(read_table(spark, base_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's language, learnt from the languages outside the held-out quarter."""
     ship_package(spark)
