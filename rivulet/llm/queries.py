@@ -13,6 +13,7 @@ from rivulet.llm import (
     exact_dedup,
     html_text,
     language,
+    near_copies,
     passages,
     quality,
     sharding,
@@ -23,7 +24,11 @@ from rivulet.session import ship_package, work_dir
 from rivulet.sources.tables import read_table
 
 SHARDS = 16
-VOCABULARY = "word_bpe_49k.json"
+
+
+def default_vocabulary() -> str:
+    """The word vocabulary in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,11 +50,10 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_ids(spark: SparkSession, base_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Every document encoded and decoded again, as token counts and digests.
 
-    ``vocabulary`` is a tokenizer file; without one, the word vocabulary in the folder that
-    ``TOKENIZER_DIR`` names is used.
+    ``vocabulary`` is a tokenizer file, by default :func:`default_vocabulary`.
     """
     ship_package(spark)
-    columns = bpe.BpeColumns(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    columns = bpe.BpeColumns(spark, vocabulary or default_vocabulary())
     ids = read_table(spark, base_dir, "documents").select("doc_id", columns.encode(F.col("text")).alias("ids"))
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                       F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
@@ -78,6 +82,12 @@ def languages(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("doc_id", "held_out", "found.lang_pred", "found.score"))
 
 
+def near_copy_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the class of near-copies it belongs to."""
+    ship_package(spark)
+    return near_copies.near_copy_classes(read_table(spark, base_dir, "documents"))
+
+
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's quality, learnt from labels outside the held-out third."""
     ship_package(spark)
