@@ -13,6 +13,7 @@ that no link between classes is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -25,9 +26,10 @@ from rivulet.llm.components import components
 from rivulet.llm.words import hash_windows, hash_words, mix
 
 SHINGLE_WORDS = 5
-_CHUNK_BYTES = 6 << 20
-#: A shingle counts as common in a chunk that has it in one of so many different documents.
-_COMMON = 500
+_CHUNK_BYTES = 2 << 20
+#: Shingles are counted in so many chunks together, and are common there if one of so many
+#: different documents has them.
+_COUNTED_CHUNKS, _COMMON = 8, 500
 #: Neighbours that the first round compares each group with, for each shingle they share.
 _ORDERS = 2
 #: Stands for a null id, so that it sorts after all others.
@@ -41,7 +43,7 @@ def _shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     if not len(ends) or not ends[-1]:
         return [np.empty(0, np.uint64) for _ in texts]
     joined = b" ".join(b" ".join(one) for one in words if one) + b" "
-    hashes = hash_words(np.frombuffer(joined, np.uint8))[2]
+    hashes = hash_words(joined)[2]
     shingles, found = hash_windows(hashes, SHINGLE_WORDS), []
     for start, end in zip([0, *ends[:-1]], ends):
         if end - start >= SHINGLE_WORDS:
@@ -79,8 +81,9 @@ def _common_shingles(docs: DataFrame, most: int = 200_000) -> np.ndarray:
     order, so the bound costs speed, never a link.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, sets in _chunks(batches):
-            distinct = list({_set_id(one): one for one in sets}.values())
+        chunks = _chunks(batches)
+        while some := list(islice(chunks, _COUNTED_CHUNKS)):
+            distinct = list({_set_id(one): one for _, sets in some for one in sets}.values())
             shingles, counts = np.unique(np.concatenate(distinct), return_counts=True)
             common = counts >= max(4, len(distinct) // _COMMON)
             yield pa.record_batch([pa.array(shingles[common].view(np.int64)), pa.array(counts[common])],

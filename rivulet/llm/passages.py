@@ -6,7 +6,7 @@ equal minimisers, so each bucket can settle alone which windows have occurred be
 them and compares the text of equals.
 
 Repeats are first settled among the documents of a task, and only windows still unseen go to their
-bucket. A passage copied into a third of all documents reaches it once for each ten megabytes of text.
+bucket. A passage copied into a third of all documents reaches it once for each few megabytes of text.
 """
 
 from __future__ import annotations
@@ -26,9 +26,11 @@ from rivulet.llm.common import stored
 from rivulet.llm.words import hash_windows, hash_words, sliding_minimum
 
 _MINIMISER_WORDS = 3
-#: Text settled at once: by a task before it sends windows on, and within a bucket.
-_CHUNK_BYTES = 6 << 20
+#: Text that a task settles at once before it sends windows on.
+_CHUNK_BYTES = 3 << 20
+#: Text for each bucket, and packed runs that are settled at once within one.
 _BUCKET_BYTES = 3 << 20
+_PACKED_BYTES = 5 << 20
 
 
 @dataclass
@@ -63,11 +65,10 @@ class Runs:
         order = np.lexsort((self.first, self.key, self.doc))
         doc, key, first, text = self.doc[order], self.key[order], self.first[order], [self.text[i] for i in order]
         raw = b" ".join(text) + b" "
-        buffer = np.frombuffer(raw, np.uint8)
         run = np.repeat(np.arange(len(text)), [one.count(b" ") + 1 for one in text])
         place = np.arange(len(run)) - np.searchsorted(run, np.arange(len(text)))[run] + first[run]
         for seed in count():
-            starts, ends, words = hash_words(buffer, seed)
+            starts, ends, words = hash_words(raw, seed)
             if not seed:
                 least = sliding_minimum(hash_windows(words, _MINIMISER_WORDS), window - _MINIMISER_WORDS + 1)
             whole = np.flatnonzero(run[:len(run) - window + 1] == run[window - 1:])
@@ -173,7 +174,7 @@ def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
             for packed in batch["runs"].drop_null().to_pylist():
                 waiting.append(packed)
                 size += len(packed)
-                if size >= _CHUNK_BYTES:
+                if size >= _PACKED_BYTES:
                     runs, spans = Runs.unpack(waiting).settle(window, 1)
                     if len(spans):
                         yield _rows(-1, None, spans).select(["doc", "key", "spans"])
