@@ -85,7 +85,7 @@ def _common_shingles(docs: DataFrame, most: int = 200_000) -> np.ndarray:
         while some := list(islice(chunks, _COUNTED_CHUNKS)):
             distinct = list({_set_id(one): one for _, sets in some for one in sets}.values())
             shingles, counts = np.unique(np.concatenate(distinct), return_counts=True)
-            common = counts >= max(4, len(distinct) // _COMMON)
+            common = counts >= max(2, len(distinct) // _COMMON)
             yield pa.record_batch([pa.array(shingles[common].view(np.int64)), pa.array(counts[common])],
                                   names=["shingle", "n"])
 

@@ -96,9 +96,12 @@ class Runs:
         label, at = bucket[left], whole[left]
         owner, begins, sizes = run[at], place[at], right - left + 1
 
-        spans = pd.DataFrame({"owner": owner, "first": begins, "n": sizes})[label < 0]
-        found = [(doc[i], key[i], rows[["first", "n"]].to_numpy(np.int32).tobytes())
-                 for i, rows in spans.groupby("owner")] if len(spans) else []
+        gone = np.flatnonzero(label < 0)
+        spans, owners = np.stack([begins[gone], sizes[gone]], axis=1).astype(np.int32).tobytes(), owner[gone]
+        first_of = np.flatnonzero(np.diff(owners, prepend=-1))
+        cuts = [*(8 * first_of).tolist(), len(spans)]
+        found = pd.DataFrame({"doc": doc[owners[first_of]], "key": key[owners[first_of]],
+                              "spans": [spans[a:b] for a, b in zip(cuts, cuts[1:])]})
         kept = np.flatnonzero(label >= 0)
         kept = kept[np.argsort(label[kept], kind="stable")]
         lo, hi = starts[at[kept]], ends[whole[right[kept]] + window - 1]
@@ -106,7 +109,7 @@ class Runs:
         cuts = np.flatnonzero(np.concatenate([[True], np.diff(label[kept]) != 0, [True]])) if len(kept) else [0]
         runs = [(int(label[kept[a]]), Runs(doc[owner[kept[a:b]]], key[owner[kept[a:b]]], begins[kept[a:b]], texts[a:b]))
                 for a, b in zip(cuts[:-1], cuts[1:])]
-        return runs, pd.DataFrame(found, columns=["doc", "key", "spans"])
+        return runs, found
 
     @staticmethod
     def _agree(raw: bytes, starts, ends, whole, earliest, window: int) -> bool:
