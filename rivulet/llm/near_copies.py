@@ -177,24 +177,25 @@ def _across(shared: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     For each shingle, what lies outside its largest class is paired with everything; pairs
     inside the largest class, the bulk of a hot shingle, are never formed.
     """
-    def pairs(rows: DataFrame, key: str) -> DataFrame:
+    def pairs(rows: DataFrame, key: str, could_link: str) -> DataFrame:
         sizes = rows.groupBy(key, "class").count().groupBy(key).agg(
             F.max_by("class", F.struct("count", "class")).alias("largest"), F.count("*").alias("classes"))
         mixed = stored(rows.join(sizes.where("classes > 1").drop("classes"), key), "mixed-classes")
         a, b = mixed.where("class != largest").alias("a"), mixed.alias("b")
         return (a.join(b, key).where("a.class != b.class and (b.class = b.largest or a.set_id < b.set_id)")
-                .where(_sizes_fit(F.col("a.n"), F.col("b.n"), percent))
-                .select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b"),
-                        F.col("a.n").alias("n"), F.col("b.n").alias("m")))
+                .where(_sizes_fit(F.col("a.n"), F.col("b.n"), percent)).where(could_link)
+                .select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")))
 
-    # Sets share at most the common ones of their first shingles and what follows in one of them.
-    rest = lambda n: F.ceil(n * percent / 100) - 1
-    needed = (F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent))
-              - F.greatest(rest(F.col("n")), rest(F.col("m"))))
-    by_shingle = pairs(shared.select("shingle", "group_id").join(members, "group_id"), "shingle")
-    by_shingle = (by_shingle.groupBy("a", "b").agg(F.count("*").alias("times"), F.first("n").alias("n"),
-                                                   F.first("m").alias("m")).where(F.col("times") >= needed))
-    return by_shingle.select("a", "b").union(pairs(members, "group_id").select("a", "b")).distinct()
+    # Similar sets have this many shingles in common. Up to the first of them, neither set can
+    # have passed more than it can spare; and what they share beyond the listed first shingles is
+    # at most the rest of one of them.
+    common = f"ceil((a.n + b.n) * {percent} / {100 + percent})"
+    rest = f"(ceil(greatest(a.n, b.n) * {percent} / 100) - 1)"
+    could_link = (f"a.at <= a.n - {common} and b.at <= b.n - {common}"
+                  f" and size(array_intersect(a.firsts, b.firsts)) >= {common} - {rest}")
+    firsts = shared.groupBy("group_id").agg(F.collect_list("shingle").alias("firsts"))
+    rows = shared.select("shingle", "group_id", "at").join(firsts, "group_id").join(members, "group_id")
+    return pairs(rows, "shingle", could_link).union(pairs(members, "group_id", "true")).distinct()
 
 
 def near_copy_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -217,7 +218,7 @@ def near_copy_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     by_shingle = Window.partitionBy("shingle").orderBy(
         F.xxhash64("group_id", F.pmod("shingle", F.lit(_ORDERS))), "group_id")
-    shared = (signed.where("prefix is not null").select(F.explode("prefix").alias("shingle"), "group_id", "n")
+    shared = (signed.where("prefix is not null").select(F.posexplode("prefix").alias("at", "shingle"), "group_id", "n")
               .repartition("shingle").dropDuplicates(["shingle", "group_id"])
               .withColumns({"before": F.lag(F.struct("group_id", "n")).over(by_shingle),
                             "after": F.lead("group_id").over(by_shingle)})
