@@ -177,11 +177,14 @@ def _across(shared: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     For each shingle, what lies outside its largest class is paired with everything; pairs
     inside the largest class, the bulk of a hot shingle, are never formed.
     """
-    def pairs(rows: DataFrame, key: str, could_link: str) -> DataFrame:
+    def mixed(rows: DataFrame, key: str) -> DataFrame:
+        """The rows of keys with more than one class, with each key's largest class."""
         sizes = rows.groupBy(key, "class").count().groupBy(key).agg(
             F.max_by("class", F.struct("count", "class")).alias("largest"), F.count("*").alias("classes"))
-        mixed = stored(rows.join(sizes.where("classes > 1").drop("classes"), key), "mixed-classes")
-        a, b = mixed.where("class != largest").alias("a"), mixed.alias("b")
+        return stored(rows.join(sizes.where("classes > 1").drop("classes"), key), "mixed-classes")
+
+    def pairs(rows: DataFrame, key: str, could_link: str = "true") -> DataFrame:
+        a, b = rows.where("class != largest").alias("a"), rows.alias("b")
         return (a.join(b, key).where("a.class != b.class and (b.class = b.largest or a.set_id < b.set_id)")
                 .where(_sizes_fit(F.col("a.n"), F.col("b.n"), percent)).where(could_link)
                 .select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")))
@@ -193,9 +196,10 @@ def _across(shared: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     rest = f"(ceil(greatest(a.n, b.n) * {percent} / 100) - 1)"
     could_link = (f"a.at <= a.n - {common} and b.at <= b.n - {common}"
                   f" and size(array_intersect(a.firsts, b.firsts)) >= {common} - {rest}")
-    firsts = shared.groupBy("group_id").agg(F.collect_list("shingle").alias("firsts"))
-    rows = shared.select("shingle", "group_id", "at").join(firsts, "group_id").join(members, "group_id")
-    return pairs(rows, "shingle", could_link).union(pairs(members, "group_id", "true")).distinct()
+    rows = mixed(shared.select("shingle", "group_id", "at").join(members, "group_id"), "shingle")
+    firsts = rows.groupBy("group_id").agg(F.collect_set("shingle").alias("firsts"))
+    return (pairs(rows.join(firsts, "group_id"), "shingle", could_link)
+            .union(pairs(mixed(members, "group_id"), "group_id")).distinct())
 
 
 def near_copy_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
