@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 _WORD = re.compile(r"\w+")
 #: What separates an item's answer from its question: the last of these that has words behind it.
 _ANSWER = re.compile(r"[\n?]|[.!:]\s")
-_BLOCK_ITEMS = 16
+_BLOCK_ITEMS = 4
+#: Passages of a document that are held against the blocks at once.
+_PASSAGES = 256
 _SHINGLE = 5
 
 
@@ -70,7 +72,6 @@ class ItemIndex:
                    * tf * (k1 + 1) / (tf + norm) for term, tf in count.items()}
             self.weights[list(own), item] = np.array(list(own.values())) / sum(own.values())
         self.block_most = self.weights.reshape(len(self.terms), blocks, _BLOCK_ITEMS).max(axis=2)
-        self.most = self.block_most.max(axis=1, initial=0)
 
     def search(self, text: str | None) -> list[tuple[int, float, float, float]]:
         """Items in the text: number, best score, question overlap and answer overlap."""
@@ -86,19 +87,24 @@ class ItemIndex:
         pairs = np.unique(np.concatenate([np.minimum(passage, last) * size + term,
                                           np.maximum(passage - 1, 0) * size + term]))
         passage, term = pairs // size, pairs % size
-        starts = np.flatnonzero(np.diff(passage, prepend=-1))
-        ends, found = np.append(starts[1:], len(pairs)), {}
-        for i in np.flatnonzero(np.add.reduceat(self.most[term], starts) >= self.threshold):
-            own = term[starts[i]:ends[i]]
-            for block in np.flatnonzero(self.block_most[own].sum(axis=0) >= self.threshold):
+        starts, found = np.flatnonzero(np.diff(passage, prepend=-1)), {}
+        ends = np.append(starts[1:], len(pairs))
+        for first in range(0, len(starts), _PASSAGES):
+            some = slice(first, first + _PASSAGES)
+            begin, end = starts[some][0], ends[some][-1]
+            most = np.add.reduceat(self.block_most[term[begin:end]], starts[some] - begin, axis=0)
+            for i, block in np.argwhere(most >= self.threshold).tolist():
+                own = term[starts[first + i]:ends[first + i]]
                 items = slice(block * _BLOCK_ITEMS, (block + 1) * _BLOCK_ITEMS)
                 scores = self.weights[own, items].sum(axis=0)
-                for item in np.flatnonzero(scores >= self.threshold) + items.start:
-                    begin = int(passage[starts[i]]) * self.stride
-                    overlaps = self._overlaps(words[begin:begin + 2 * self.stride], item)
+                if scores.max() < self.threshold:
+                    continue
+                at_word = int(passage[starts[first + i]]) * self.stride
+                for item in np.flatnonzero(scores >= self.threshold).tolist():
+                    overlaps = self._overlaps(words[at_word:at_word + 2 * self.stride], items.start + item)
                     if min(overlaps) >= self.overlap:
-                        hit = (float(scores[item - items.start]), *overlaps)
-                        found[item] = max(hit, found.get(item, hit))
+                        hit = (float(scores[item]), *overlaps)
+                        found[items.start + item] = max(hit, found.get(items.start + item, hit))
         return [(self.numbers[item], *hit) for item, hit in sorted(found.items())]
 
     def _overlaps(self, passage: list[str], item: int) -> tuple[float, float]:
