@@ -194,10 +194,16 @@ def _across(shared: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     # at most the rest of one of them.
     common = f"ceil((a.n + b.n) * {percent} / {100 + percent})"
     rest = f"(ceil(greatest(a.n, b.n) * {percent} / 100) - 1)"
+    # Bitmaps of their first shingles bound how many of these they share: each differing bit
+    # stands for at least one that only one of the sets has.
+    differing = "(" + " + ".join(f"bit_count(a.bits{i} ^ b.bits{i})" for i in range(4)) + ")"
     could_link = (f"a.at <= a.n - {common} and b.at <= b.n - {common}"
-                  f" and size(array_intersect(a.firsts, b.firsts)) >= {common} - {rest}")
+                  f" and (a.size + b.size - {differing}) / 2 >= {common} - {rest}")
     rows = mixed(shared.select("shingle", "group_id", "at").join(members, "group_id"), "shingle")
-    firsts = rows.groupBy("group_id").agg(F.collect_set("shingle").alias("firsts"))
+    firsts = rows.select("group_id", "shingle").distinct().groupBy("group_id").agg(
+        F.count("*").alias("size"),
+        *[F.expr(f"bit_or(if(shingle & 3 = {i}, shiftleft(1L, int(shiftright(shingle, 2) & 63)), 0L))")
+          .alias(f"bits{i}") for i in range(4)])
     return (pairs(rows.join(firsts, "group_id"), "shingle", could_link)
             .union(pairs(mixed(members, "group_id"), "group_id")).distinct())
 
