@@ -5,13 +5,14 @@ shingle among their first few. Documents whose first shingles and set size are t
 group; only groups that share a shingle are paired, and the members of a pair are then compared.
 
 Classes of near-copies can be large, and all their pairs are never listed. A first round compares
-each group with a few neighbours among those it shares a shingle with, which ties most of each class
-together. A second round pairs only what is still in different classes, without exception, so
+each group with a few of those it shares a shingle with: some neighbours, and the least edited one,
+which is close to more of its class than any other. That ties most of each class together. A second round pairs only what is still in different classes, without exception, so
 that no link between classes is lost.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -158,10 +159,12 @@ def _links(pairs: DataFrame, docs: DataFrame, signed: DataFrame, percent: int) -
 
 
 def _neighbours(shared: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """First round: each group with the one before it by shingle, and each member with its group's."""
+    """First round: by shingle, each group with the one before it and with the least edited one of
+    about its size; and each member with its group's."""
     leaders = members.groupBy("group_id").agg(F.min("set_id").alias("set_id"))
-    pairs = (shared.where(F.col("before").isNotNull() & _sizes_fit(F.col("n"), F.col("before.n"), percent))
-             .groupBy("group_id", F.col("before.group_id").alias("other"))
+    before = F.when(_sizes_fit(F.col("n"), F.col("before.n"), percent), F.col("before.group_id"))
+    pairs = (shared.select("group_id", "n", F.explode(F.array_distinct(F.array(before, "centre"))).alias("other"))
+             .where("other != group_id").groupBy("group_id", "other")
              .agg(F.count("*").alias("times"), F.first("n").alias("n"))
              .where("times > 1 or n < 20"))
     other = leaders.select(F.col("group_id").alias("other"), F.col("set_id").alias("b"))
@@ -228,10 +231,15 @@ def near_copy_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     by_shingle = Window.partitionBy("shingle").orderBy(
         F.xxhash64("group_id", F.pmod("shingle", F.lit(_ORDERS))), "group_id")
+    # Edits bring rare shingles, which come first; so the group that has a shared one earliest has
+    # the fewest edits. Sizes of one step are similar enough to link.
+    step = F.floor(F.log("n") / max(math.log(100 / percent), 0.01))
+    by_edits = Window.partitionBy("shingle", step).orderBy("at", "group_id")
     shared = (signed.where("prefix is not null").select(F.posexplode("prefix").alias("at", "shingle"), "group_id", "n")
               .repartition("shingle").dropDuplicates(["shingle", "group_id"])
               .withColumns({"before": F.lag(F.struct("group_id", "n")).over(by_shingle),
-                            "after": F.lead("group_id").over(by_shingle)})
+                            "after": F.lead("group_id").over(by_shingle),
+                            "centre": F.first("group_id").over(by_edits)})
               .where("before is not null or after is not null").drop("after"))
     shared = stored(shared, "shared-shingles")
 
