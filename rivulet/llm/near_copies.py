@@ -33,6 +33,8 @@ _CHUNK_BYTES = 2 << 20
 _COUNTED_CHUNKS, _COMMON = 8, 500
 #: Neighbours that the first round compares each group with, for each shingle they share.
 _ORDERS = 2
+#: Hashes by which the second round sees that a pair shares an earlier shingle.
+_SEEDS = 3
 #: Stands for a null id, so that it sorts after all others.
 _NO_ID = 2**63 - 1
 
@@ -200,15 +202,19 @@ def _across(shared: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     # Bitmaps of their first shingles bound how many of these they share: each differing bit
     # stands for at least one that only one of the sets has.
     differing = "(" + " + ".join(f"bit_count(a.bits{i} ^ b.bits{i})" for i in range(4)) + ")"
-    could_link = (f"a.at <= a.n - {common} and b.at <= b.n - {common}"
+    # A pair counts at the first shingle that both sets list. Of the shingles before this one, the
+    # least hashes by several seeds mostly agree if both sets have listed another shared one.
+    repeated = " or ".join(f"coalesce(a.least{seed} = b.least{seed}, false)" for seed in range(_SEEDS))
+    could_link = (f"a.at <= a.n - {common} and b.at <= b.n - {common} and not ({repeated})"
                   f" and (a.size + b.size - {differing}) / 2 >= {common} - {rest}")
-    rows = mixed(shared.select("shingle", "group_id", "at").join(members, "group_id"), "shingle")
-    firsts = rows.select("group_id", "shingle").distinct().groupBy("group_id").agg(
-        F.count("*").alias("size"),
-        *[F.expr(f"bit_or(if(shingle & 3 = {i}, shiftleft(1L, int(shiftright(shingle, 2) & 63)), 0L))")
-          .alias(f"bits{i}") for i in range(4)])
-    return (pairs(rows.join(firsts, "group_id"), "shingle", could_link)
-            .union(pairs(mixed(members, "group_id"), "group_id")).distinct())
+    listed = Window.partitionBy("set_id")
+    earlier = listed.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    rows = mixed(shared.select("shingle", "group_id", "at").join(members, "group_id"), "shingle").withColumns(
+        {"size": F.count("*").over(listed)}
+        | {f"bits{i}": F.bit_or(F.expr(f"if(shingle & 3 = {i}, shiftleft(1L, int(shiftright(shingle, 2) & 63)), 0L)"))
+           .over(listed) for i in range(4)}
+        | {f"least{seed}": F.min(F.xxhash64("shingle", F.lit(seed))).over(earlier) for seed in range(_SEEDS)})
+    return pairs(rows, "shingle", could_link).union(pairs(mixed(members, "group_id"), "group_id")).distinct()
 
 
 def near_copy_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
