@@ -35,6 +35,8 @@ _COUNTED_CHUNKS, _COMMON = 8, 500
 _ORDERS = 2
 #: Hashes by which the second round sees that a pair shares an earlier shingle.
 _SEEDS = 3
+#: 64-bit words of the bitmap that spares documents outside all pairs a shuffle: 2 MB in all.
+_BITMAP_WORDS = 1 << 17
 #: Stands for a null id, so that it sorts after all others.
 _NO_ID = 2**63 - 1
 
@@ -133,6 +135,19 @@ def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def _maybe_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc`` is in ``wanted``, and few others.
+
+    Tests a broadcast bitmap of hashes. Its size is fixed: the more documents are wanted, the more
+    others pass.
+    """
+    word = (F.xxhash64("doc").bitwiseAND(F.lit(_BITMAP_WORDS - 1))).alias("word")
+    bit = F.expr("shiftleft(1L, int(shiftrightunsigned(xxhash64(doc), 58)))")
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    return (docs.withColumn("word", word).join(F.broadcast(bitmap), "word")
+            .where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits"))
+
+
 def _links(pairs: DataFrame, docs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     """Those of the set pairs ``a, b`` that are similar enough, by comparing the whole sets."""
     pairs = stored(pairs, "pairs")
@@ -144,7 +159,8 @@ def _links(pairs: DataFrame, docs: DataFrame, signed: DataFrame, percent: int) -
             yield pa.record_batch([pa.array([_set_id(one) for one in sets], pa.int64()),
                                    pa.array([one.tobytes() for one in sets], pa.binary())], names=["set_id", "items"])
 
-    sets = docs.join(sources.select("doc").distinct(), "doc").select("doc", "key", "text")
+    sources = stored(sources.select("doc").distinct(), "compared-documents")
+    sets = _maybe_in(docs, sources).join(sources, "doc").select("doc", "key", "text")
     sets = stored(sets.mapInArrow(read, "set_id long, items binary"), "shingle-sets").dropDuplicates(["set_id"])
 
     @F.pandas_udf("boolean")
