@@ -2,7 +2,8 @@
 
 A page is cut into a flat list of text blocks. Each is described by its word count and link
 density, those of its two neighbours, and what it lies in; a decision tree trained on a
-small labelled table of such blocks tells text from what surrounds it.
+small labelled table of such blocks tells text from what surrounds it. Class names are only a
+hint: themes also give whole articles a wrapper named after the sidebar or widget beside them.
 """
 
 from __future__ import annotations
@@ -37,47 +38,89 @@ _SIDE_NAMES = set("""ad ads advert adverts advertisement alert banner breadcrumb
     menu modal nav navbar navigation newsletter notice notices notification overlay pager pagination popup promo
     promoted promotion recommended related replies reply respond search share sharing sidebar signup social sponsor
     sponsored subscribe subscription toolbar topbar warning widget widgets""".split())
+#: Of these, the ones whose parts hold articles of their own, such as comments and teasers.
+_LISTING_NAMES = set("""comment comments disqus promo promoted promotion recommended related replies reply respond
+    sponsor sponsored""".split())
 #: These name the top of a page, but inside an article its own heading.
 _HEAD_NAMES = {"header", "masthead"}
 _NEGATIONS = {"has", "no", "non", "with", "without"}
 
 
 class Block(NamedTuple):
-    """A run of text between block-level tags. The first two say what it lies in."""
+    """A run of text between block-level tags. The first two say what it lies in.
 
-    aside: bool
+    ``aside`` is 2 in elements set aside and in listings, 1 in parts that only a name sets aside.
+    """
+
+    aside: int
     article: bool
     words: int
     links: float
     text: str
 
 
-#: Typical blocks: in a part set aside, in an article, own words and link density, the same of
-#: the block before and the block after; last whether it is main text.
+#: Typical blocks: how far set aside, whether in an article (-1: the page has one elsewhere), own
+#: words and link density, the same of the block before and the block after; last whether it is main
+#: text. A neighbour that is set aside otherwise counts as none.
 LABELLED_BLOCKS = [
-    (1, 0, 1, 1.0, 1, 1.0, 1, 1.0, 0), (1, 0, 2, 1.0, 0, 0.0, 2, 1.0, 0), (1, 0, 12, 0.0, 2, 1.0, 9, 0.0, 0),
-    (1, 0, 60, 0.0, 40, 0.0, 0, 0.0, 0), (1, 0, 8, 0.1, 80, 0.0, 0, 0.0, 0), (1, 1, 25, 0.0, 90, 0.0, 70, 0.0, 0),
-    (1, 1, 3, 1.0, 60, 0.0, 3, 1.0, 0), (1, 1, 80, 0.0, 50, 0.0, 45, 0.0, 0), (1, 1, 1, 0.0, 30, 0.0, 2, 0.0, 0),
+    # Menus, footers, forms, comments and teasers, however long.
+    (2, 0, 1, 1.0, 1, 1.0, 1, 1.0, 0), (2, 0, 2, 1.0, 0, 0.0, 2, 1.0, 0), (2, -1, 12, 0.0, 2, 1.0, 9, 0.0, 0),
+    (2, 0, 60, 0.0, 40, 0.0, 0, 0.0, 0), (2, -1, 90, 0.0, 80, 0.0, 70, 0.0, 0), (2, 1, 25, 0.0, 90, 0.0, 70, 0.0, 0),
+    (2, 1, 80, 0.0, 50, 0.0, 45, 0.0, 0), (2, 1, 120, 0.0, 60, 0.0, 90, 0.0, 0), (2, 0, 150, 0.0, 70, 0.0, 60, 0.0, 0),
+    (2, 1, 3, 1.0, 60, 0.0, 3, 1.0, 0), (2, 0, 6, 0.0, 70, 0.0, 80, 0.0, 0), (2, 0, 8, 0.0, 0, 0.0, 90, 0.0, 0),
+    # Adverts, share buttons, cookie notices and author boxes known by name.
+    (1, 0, 8, 0.0, 0, 0.0, 0, 0.0, 0), (1, -1, 9, 0.0, 0, 0.0, 0, 0.0, 0), (1, 1, 1, 0.0, 0, 0.0, 0, 0.0, 0),
+    (1, 1, 25, 0.0, 0, 0.0, 0, 0.0, 0), (1, -1, 45, 0.0, 0, 0.0, 2, 0.0, 0), (1, 0, 60, 0.0, 3, 0.0, 0, 0.0, 0),
+    (1, 1, 50, 0.1, 4, 0.0, 3, 1.0, 0), (1, 0, 3, 1.0, 3, 1.0, 4, 1.0, 0), (1, -1, 14, 0.0, 5, 0.0, 8, 0.0, 0),
+    (1, 0, 5, 1.0, 60, 0.0, 5, 1.0, 0), (1, 1, 30, 0.9, 4, 1.0, 60, 0.0, 0), (1, 0, 4, 0.0, 12, 0.0, 10, 0.0, 0),
+    (1, 0, 12, 0.0, 0, 0.0, 20, 0.0, 0), (1, -1, 15, 0.0, 12, 0.0, 20, 0.0, 0), (1, 1, 10, 0.0, 0, 0.0, 25, 0.0, 0),
+    (1, 0, 25, 0.0, 20, 0.0, 20, 0.0, 0), (1, 1, 20, 0.0, 8, 0.0, 30, 0.0, 0), (1, -1, 30, 0.0, 0, 0.0, 30, 0.0, 0),
+    # Whole articles in a wrapper with such a name.
+    (1, 0, 90, 0.0, 6, 0.0, 70, 0.0, 1), (1, 1, 80, 0.0, 50, 0.0, 45, 0.0, 1), (1, 0, 6, 0.0, 0, 0.0, 90, 0.0, 1),
+    (1, 0, 12, 0.0, 80, 0.0, 60, 0.0, 1), (1, 1, 25, 0.0, 90, 0.0, 70, 0.0, 1), (1, 0, 70, 0.1, 80, 0.0, 0, 0.0, 1),
+    (1, 0, 150, 0.0, 0, 0.0, 0, 0.0, 1), (1, 1, 5, 0.0, 60, 0.0, 75, 0.0, 1), (1, 0, 20, 0.0, 65, 0.0, 0, 0.0, 1),
+    (1, 0, 80, 0.0, 1, 0.0, 2, 0.0, 1), (1, 1, 80, 0.0, 0, 0.0, 2, 0.0, 1), (1, 0, 100, 0.0, 3, 0.0, 4, 0.0, 1),
+    (1, 1, 2, 0.0, 80, 0.0, 80, 0.0, 1), (1, 0, 2, 0.0, 75, 0.0, 90, 0.0, 1), (1, 1, 80, 0.0, 2, 0.0, 0, 0.0, 1),
+    (1, -1, 90, 0.0, 2, 0.0, 3, 0.0, 1), (1, 0, 1, 0.0, 0, 0.0, 80, 0.0, 1), (1, 1, 30, 0.0, 80, 0.0, 3, 0.0, 1),
+    # All of an article.
     (0, 1, 9, 0.0, 0, 0.0, 50, 0.0, 1), (0, 1, 120, 0.0, 9, 0.0, 80, 0.0, 1), (0, 1, 1, 0.0, 70, 0.0, 60, 0.0, 1),
     (0, 1, 2, 0.0, 3, 0.0, 4, 0.0, 1), (0, 1, 40, 0.4, 60, 0.0, 30, 0.1, 1), (0, 1, 6, 1.0, 60, 0.0, 55, 0.0, 1),
     (0, 1, 1, 0.0, 0, 0.0, 0, 0.0, 1), (0, 1, 15, 0.2, 1, 0.0, 5, 1.0, 1), (0, 1, 3, 1.0, 40, 0.0, 12, 0.0, 1),
+    (0, 1, 7, 0.0, 2, 0.0, 8, 0.0, 1), (0, 1, 2, 1.0, 2, 1.0, 3, 1.0, 1), (0, 1, 12, 0.0, 80, 0.0, 0, 0.0, 1),
+    # Text of pages without an article element, then links and short notices on them.
     (0, 0, 90, 0.0, 8, 0.0, 70, 0.0, 1), (0, 0, 35, 0.1, 60, 0.0, 2, 1.0, 1), (0, 0, 18, 0.0, 4, 0.5, 40, 0.0, 1),
     (0, 0, 7, 0.0, 2, 1.0, 65, 0.0, 1), (0, 0, 4, 0.0, 80, 0.0, 50, 0.0, 1), (0, 0, 14, 0.0, 0, 0.0, 0, 0.0, 1),
+    (0, 0, 20, 0.0, 2, 1.0, 0, 0.0, 1), (0, 0, 3, 0.0, 0, 0.0, 0, 0.0, 1), (0, 0, 9, 0.0, 70, 0.0, 0, 0.0, 1),
     (0, 0, 2, 1.0, 2, 1.0, 3, 1.0, 0), (0, 0, 1, 1.0, 0, 0.0, 1, 1.0, 0), (0, 0, 5, 1.0, 40, 0.0, 4, 1.0, 0),
     (0, 0, 30, 0.9, 2, 1.0, 20, 0.8, 0), (0, 0, 12, 0.8, 3, 1.0, 50, 0.0, 0), (0, 0, 3, 1.0, 2, 1.0, 70, 0.0, 0),
+    (0, 0, 12, 0.0, 0, 0.0, 6, 0.0, 0), (0, 0, 8, 0.0, 3, 0.0, 5, 0.0, 0), (0, 0, 10, 0.0, 2, 1.0, 7, 0.0, 0),
+    (0, 0, 50, 0.0, 50, 0.0, 20, 0.0, 1), (0, 0, 40, 0.0, 30, 0.0, 15, 0.0, 1), (0, 0, 25, 0.0, 40, 0.0, 10, 0.0, 1),
+    (0, 0, 30, 0.0, 0, 0.0, 12, 0.0, 1), (0, 0, 12, 0.0, 80, 0.0, 10, 0.0, 1), (0, 0, 20, 0.0, 20, 0.0, 20, 0.0, 1),
+    (0, 0, 18, 0.0, 15, 0.0, 12, 0.0, 1), (0, 0, 10, 0.0, 30, 0.0, 5, 0.0, 1), (0, 0, 22, 0.1, 4, 0.0, 6, 0.0, 1),
+    (0, 0, 70, 0.9, 3, 0.0, 4, 0.0, 0), (0, 0, 2, 1.0, 2, 1.0, 0, 0.0, 0), (0, 0, 1, 1.0, 1, 1.0, 1, 1.0, 0),
+    (0, 0, 100, 0.9, 3, 1.0, 0, 0.0, 0), (0, 0, 3, 1.0, 60, 0.0, 0, 0.0, 0), (0, 0, 80, 1.0, 70, 0.0, 60, 0.0, 0),
+    (1, 0, 90, 0.9, 4, 0.0, 3, 0.0, 0), (1, 0, 80, 1.0, 60, 0.0, 70, 0.0, 0), (0, -1, 90, 0.9, 70, 0.0, 0, 0.0, 0),
+    (0, 0, 3, 1.0, 0, 0.0, 0, 0.0, 0), (0, -1, 4, 1.0, 0, 0.0, 80, 0.0, 0), (1, 0, 3, 1.0, 0, 0.0, 80, 0.0, 0),
+    (0, 0, 8, 0.0, 0, 0.0, 80, 0.0, 1), (0, 0, 10, 0.0, 0, 0.0, 40, 0.0, 1), (0, 0, 6, 0.0, 0, 0.0, 100, 0.0, 1),
+    (0, 0, 9, 0.0, 5, 0.0, 60, 0.0, 1), (0, 0, 11, 0.0, 3, 0.0, 30, 0.0, 1), (0, 0, 5, 0.0, 8, 0.0, 50, 0.0, 1),
+    (0, 0, 3, 0.0, 2, 0.0, 5, 0.0, 0), (0, 0, 2, 0.0, 0, 0.0, 8, 0.0, 0), (0, 0, 6, 0.0, 0, 0.0, 4, 0.0, 0),
+    # Beside an article: its title and further text, then notices and adverts.
+    (0, -1, 7, 0.0, 0, 0.0, 80, 0.0, 1), (0, -1, 90, 0.0, 60, 0.0, 70, 0.0, 1), (0, -1, 70, 0.0, 0, 0.0, 6, 0.0, 1),
+    (0, -1, 12, 0.0, 0, 0.0, 6, 0.0, 0), (0, -1, 9, 0.0, 80, 0.0, 0, 0.0, 0), (0, -1, 14, 0.0, 60, 0.0, 5, 0.0, 0),
+    (0, -1, 3, 1.0, 70, 0.0, 3, 1.0, 0), (0, -1, 20, 0.0, 12, 0.0, 0, 0.0, 0), (0, -1, 5, 0.0, 0, 0.0, 0, 0.0, 0),
 ]
 
 
 def blocks_of(page: str | None) -> list[Block]:
     """The text blocks of a page in order, white space as one space, references decoded."""
     page, found, pieces, linked = page or "", [], [], []
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, set aside, in an article
+    open_tags: list[tuple[str, int, bool]] = []  # tag, set aside, in an article
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
             links = len("".join(html.unescape("".join(linked)).split())) / len(text.replace(" ", ""))
-            _, aside, article = open_tags[-1] if open_tags else ("", False, False)
+            _, aside, article = open_tags[-1] if open_tags else ("", 0, False)
             found.append(Block(aside, article, len(text.split(" ")), min(links, 1.0), text))
         pieces.clear()
         linked.clear()
@@ -102,9 +145,12 @@ def blocks_of(page: str | None) -> list[Block]:
             continue
         if not match["end"]:
             if not match["attributes"].endswith("/"):
-                _, aside, article = open_tags[-1] if open_tags else ("", False, False)
-                aside = aside or _is_aside(tag, match["attributes"], article)
-                open_tags.append((tag, aside, article or tag in ("article", "main")))
+                _, aside, article = open_tags[-1] if open_tags else ("", 0, False)
+                opens = tag in ("article", "main") and not article
+                if opens and aside == 1:
+                    aside = 0  # the name was that of a wrapper around the article
+                aside = max(aside, _set_aside(tag, match["attributes"], article))
+                open_tags.append((tag, aside, article or opens))
         elif any(tag == name for name, _, _ in reversed(open_tags)):
             while open_tags.pop()[0] != tag:
                 pass
@@ -113,19 +159,21 @@ def blocks_of(page: str | None) -> list[Block]:
     return found
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
+def _set_aside(tag: str, attributes: str, in_article: bool) -> int:
+    """How far an element sets its content aside, as in :class:`Block`."""
     if tag in _SIDE_ELEMENTS or tag in ("head", "header") and not in_article:
-        return True
+        return 2
     if not attributes or tag in ("html", "body", "main", "span"):
-        return False
+        return 0
+    aside = 0
     for match in _NAMES.finditer(attributes):
         if match[1].lower() == "hidden":
-            return True
+            return 2
         words = [word.lower() for word in _NAME_WORDS.findall(match[2] or match[3] or match[4] or "")]
         for before, word in zip(["", *words], words):
             if (word in _SIDE_NAMES or word in _HEAD_NAMES and not in_article) and before not in _NEGATIONS:
-                return True
-    return False
+                aside = max(aside, 2 if word in _LISTING_NAMES else 1)
+    return aside
 
 
 def train_tree(rows: np.ndarray, labels: np.ndarray) -> tuple | bool:
@@ -154,11 +202,12 @@ def default_tree() -> tuple | bool:
 
 def main_text(page: str | None) -> str:
     """The main text blocks of a page, one a line; empty if it has none."""
-    found = blocks_of(page)
-    sizes = [(0, 0.0), *((block.words, block.links) for block in found), (0, 0.0)]
-    kept = []
+    found, kept = blocks_of(page), []
+    elsewhere = -1 if any(block.article and not block.aside for block in found) else 0
     for i, block in enumerate(found):
-        features, node = (block.aside, block.article, *sizes[i + 1], *sizes[i], *sizes[i + 2]), default_tree()
+        around = [found[j] if 0 <= j < len(found) and found[j].aside == block.aside else None for j in (i - 1, i + 1)]
+        sizes = [size for one in (block, *around) for size in ((one.words, one.links) if one else (0, 0.0))]
+        features, node = (block.aside, 1 if block.article else elsewhere, *sizes), default_tree()
         while isinstance(node, tuple):
             feature, cut, below, above = node
             node = below if features[feature] < cut else above

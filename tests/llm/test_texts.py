@@ -104,6 +104,27 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+LONG = "<p>" + "long text " * 40 + "</p>"
+LONG_TEXT = " ".join(["long text"] * 40)
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    (f"<div class='content-sidebar-wrap'><main><h1>Title</h1>{LONG}<p>Short end.</p></main></div>",
+     f"Title\n{LONG_TEXT}\nShort end."),
+    (f"<div class='elementor-widget'><h1>Title</h1>{LONG}<p>Short one.</p>{LONG}</div>",
+     f"Title\n{LONG_TEXT}\nShort one.\n{LONG_TEXT}"),
+    (f"<main><div class='widget'>{LONG}<p>Short one.</p>{LONG}</div></main>", f"{LONG_TEXT}\nShort one.\n{LONG_TEXT}"),
+    (f"<div>Our shop is closed on Monday.</div><article><h1>Title</h1>{LONG}</article><div>Buy two lamps, pay one!</div>",
+     f"Title\n{LONG_TEXT}"),
+    (f"<div>Our shop is closed on Monday.</div><h1>A title of no more than eight words</h1>{LONG}",
+     f"A title of no more than eight words\n{LONG_TEXT}"),
+    (f"<article>{LONG}</article><div class='comments'><article>{LONG}</article></div>", LONG_TEXT),
+    (f"<article>{LONG}<div class='promo-box'>Read our letter</div>{LONG}</article>", f"{LONG_TEXT}\n{LONG_TEXT}"),
+])
+def test_main_text_goes_by_length_and_neighbours_not_by_names_alone(page, text):
+    assert html_text.main_text(page) == text
+
+
 def test_extract_text_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, "<main>x</main>", "old"), (2, None, None)], "page_id long, html string, text string")
     assert [(r.page_id, r.text) for r in html_text.extract_text(pages).collect()] == [(1, "x"), (2, "")]
