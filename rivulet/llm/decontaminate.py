@@ -1,9 +1,11 @@
 """Finding benchmark items inside training documents.
 
-The test items form a BM25 inverted index whose terms know the most they can add to any item of a
-block. Every passage of every document queries it. As in block-max WAND, a passage whose terms
-cannot lift any item of a block over the threshold skips that block. The items retrieved are then
-held against the document word by word: both the question and the answer have to be there.
+The test items form a BM25 inverted index: each term lists the blocks of items that hold it, with its
+weight in each item and the most of them. Every passage of every document queries it as in block-max
+WAND. The commonest terms of an item lie before its pivot: they cannot lift it over the threshold, so
+only the lists of the others are walked, and a block whose bounds stay below the threshold is skipped.
+The items retrieved are then held against the document word by word: both the question and the answer
+have to be there.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ _WORD = re.compile(r"\w+")
 #: What separates an item's answer from its question: the last of these that has words behind it.
 _ANSWER = re.compile(r"[\n?]|[.!:]\s")
 _BLOCK_ITEMS = 4
-#: Passages of a document that are held against the blocks at once.
-_PASSAGES = 256
+#: Bounds of passages and blocks that are summed at once.
+_BOUNDS = 1 << 16
 _SHINGLE = 5
 
 
@@ -39,9 +41,9 @@ def _question_answer(text: str) -> tuple[list[str], list[str]]:
     return _words(text), []
 
 
-def _shingles(words: list[str]) -> set[tuple[str, ...]]:
-    size = min(_SHINGLE, len(words))
-    return set(zip(*(words[i:] for i in range(size)))) if words else set()
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
 class ItemIndex:
@@ -57,21 +59,44 @@ class ItemIndex:
         self.threshold, self.overlap = threshold, overlap
         known = [(number, text) for number, text in items if _words(text)]
         self.numbers = [number for number, _ in known]
-        self.parts = [tuple((_shingles(part) if i == 0 else set(part)) for i, part in enumerate(_question_answer(text)))
-                      for _, text in known]
         counts = [Counter(_words(text)) for _, text in known]
         lengths = np.array([count.total() for count in counts], float)
         self.stride = int(max(64, *lengths)) if known else 64
         spread = Counter(term for count in counts for term in count)
         self.terms = {term: i for i, term in enumerate(spread)}
-        blocks = -(-len(known) // _BLOCK_ITEMS)
-        self.weights = np.zeros((len(self.terms), blocks * _BLOCK_ITEMS), np.float32)
+        self.parts = [tuple(np.array([self.terms[word] for word in part], np.int32) for part in _question_answer(text))
+                      for _, text in known]
+        self.blocks = -(-len(known) // _BLOCK_ITEMS)
+        # By item: its terms from the commonest on, and their shares of its score.
+        term, share, rest = [], [], np.zeros(self.blocks * _BLOCK_ITEMS)
+        walked = []
         for item, count in enumerate(counts):
             norm = k1 * (1 - b + b * lengths[item] / lengths.mean())
-            own = {self.terms[term]: np.log1p((len(known) - spread[term] + 0.5) / (spread[term] + 0.5))
-                   * tf * (k1 + 1) / (tf + norm) for term, tf in count.items()}
-            self.weights[list(own), item] = np.array(list(own.values())) / sum(own.values())
-        self.block_most = self.weights.reshape(len(self.terms), blocks, _BLOCK_ITEMS).max(axis=2)
+            own = sorted(count, key=spread.get, reverse=True)
+            tf, held = np.array([count[one] for one in own]), np.array([spread[one] for one in own])
+            score = np.log1p((len(known) - held + 0.5) / (held + 0.5)) * tf * (k1 + 1) / (tf + norm)
+            term.append(np.array([self.terms[one] for one in own]))
+            share.append(score / score.sum())
+            before = np.cumsum(share[-1])
+            pivot = int(np.searchsorted(before, threshold / 2))
+            walked.append(np.arange(len(own)) >= pivot)
+            rest[item] = before[pivot - 1] if pivot else 0
+        self.rest = rest.reshape(self.blocks, _BLOCK_ITEMS).max(axis=1)
+        if not known:
+            return
+        item = np.repeat(np.arange(len(known)), [len(own) for own in term])
+        places = np.concatenate(term) * self.blocks + item // _BLOCK_ITEMS
+        share, walked = np.concatenate(share), np.concatenate(walked)
+        # Postings: by term and block, the weight in each item of the block.
+        self.places, entry = np.unique(places, return_inverse=True)
+        self.weights = np.zeros((len(self.places), _BLOCK_ITEMS), np.float32)
+        self.weights[entry, item % _BLOCK_ITEMS] = share
+        # Lists to walk: by term, the blocks where it lies behind a pivot, and its greatest weight there.
+        lists, entry = np.unique(places[walked], return_inverse=True)
+        self.most = np.zeros(len(lists), np.float32)
+        np.maximum.at(self.most, entry, share[walked].astype(np.float32))
+        self.block = (lists % self.blocks).astype(np.int32)
+        self.lists = np.searchsorted(lists, np.arange(len(self.terms) + 1) * self.blocks)
 
     def search(self, text: str | None) -> list[tuple[int, float, float, float]]:
         """Items in the text: number, best score, question overlap and answer overlap."""
@@ -89,30 +114,41 @@ class ItemIndex:
         passage, term = pairs // size, pairs % size
         starts, found = np.flatnonzero(np.diff(passage, prepend=-1)), {}
         ends = np.append(starts[1:], len(pairs))
-        for first in range(0, len(starts), _PASSAGES):
-            some = slice(first, first + _PASSAGES)
-            begin, end = starts[some][0], ends[some][-1]
-            most = np.add.reduceat(self.block_most[term[begin:end]], starts[some] - begin, axis=0)
-            for i, block in np.argwhere(most >= self.threshold).tolist():
-                own = term[starts[first + i]:ends[first + i]]
-                items = slice(block * _BLOCK_ITEMS, (block + 1) * _BLOCK_ITEMS)
-                scores = self.weights[own, items].sum(axis=0)
-                if scores.max() < self.threshold:
-                    continue
-                at_word = int(passage[starts[first + i]]) * self.stride
-                for item in np.flatnonzero(scores >= self.threshold).tolist():
-                    overlaps = self._overlaps(words[at_word:at_word + 2 * self.stride], items.start + item)
-                    if min(overlaps) >= self.overlap:
-                        hit = (float(scores[item]), *overlaps)
-                        found[items.start + item] = max(hit, found.get(items.start + item, hit))
+        step = max(1, _BOUNDS // self.blocks)
+        for first in range(0, len(starts), step):
+            begins, sizes = starts[first:first + step], (ends - starts)[first:first + step]
+            for i, item, score in self._retrieve(term, begins, sizes):
+                at_word = int(passage[begins[i]]) * self.stride
+                overlaps = self._overlaps(terms[at_word:at_word + 2 * self.stride].tolist(), item)
+                if min(overlaps) >= self.overlap:
+                    hit = (score, *overlaps)
+                    found[item] = max(hit, found.get(item, hit))
         return [(self.numbers[item], *hit) for item, hit in sorted(found.items())]
 
-    def _overlaps(self, passage: list[str], item: int) -> tuple[float, float]:
-        question, answer = self.parts[item]
-        size = len(next(iter(question)))
-        there = set(zip(*(passage[i:] for i in range(size))))
-        return (len(question & there) / len(question),
-                len(answer.intersection(passage)) / len(answer) if answer else 1.0)
+    def _retrieve(self, term: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Passage, item and score wherever the threshold is reached; a passage is a range of ``term``."""
+        own = term[begins[0]:begins[-1] + sizes[-1]]
+        lengths = self.lists[own + 1] - self.lists[own]
+        walked = _ranges(self.lists[own], lengths)
+        cells = np.repeat(np.repeat(np.arange(len(begins)) * self.blocks, sizes), lengths) + self.block[walked]
+        bounds = np.bincount(cells, self.most[walked], len(begins) * self.blocks).reshape(-1, self.blocks)
+        passages, blocks = np.nonzero((bounds > 0) & (bounds + self.rest >= self.threshold - 1e-5))
+        for some in range(0, len(passages), 4096):
+            i, block = passages[some:some + 4096], blocks[some:some + 4096]
+            places = term[_ranges(begins[i], sizes[i])] * self.blocks + np.repeat(block, sizes[i])
+            entry = np.minimum(np.searchsorted(self.places, places), len(self.places) - 1)
+            there = np.flatnonzero(self.places[entry] == places)
+            row = np.repeat(np.arange(len(i)), sizes[i])[there]
+            scores = np.stack([np.bincount(row, weights, len(i)) for weights in self.weights[entry[there]].T], axis=1)
+            for one, item in np.argwhere(scores >= self.threshold).tolist():
+                yield int(i[one]), int(block[one]) * _BLOCK_ITEMS + item, float(scores[one, item])
+
+    def _overlaps(self, passage: list[int], item: int) -> tuple[float, float]:
+        question, answer = (part.tolist() for part in self.parts[item])
+        size = min(_SHINGLE, len(question))
+        wanted, there = (set(zip(*(words[i:] for i in range(size)))) for words in (question, passage))
+        return (len(wanted & there) / len(wanted),
+                len(set(answer).intersection(passage)) / len(set(answer)) if answer else 1.0)
 
 
 def item_indexes(items: DataFrame, slice_bytes: int = 4 << 20, **settings) -> list[ItemIndex]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import pickle
 import random
 import zlib
 
@@ -169,6 +170,13 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     assert decontaminate.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_the_leak_index_follows_the_text_of_the_items():
+    items = [(i, " ".join(f"w{i}x{j}" for j in range(20))) for i in range(1000)]
+    index = decontaminate.ItemIndex(items)
+    assert len(pickle.dumps(index)) < 20 * sum(len(text) for _, text in items)
+    assert [hit[0] for hit in index.search(f"{prose(1, 90)} {items[700][1]} {prose(2, 90)}")] == [700]
+
+
 def test_pipeline_keeps_one_clean_document_of_each_kind(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     tokens = corpus_pipeline.run(spark, sf_small)
