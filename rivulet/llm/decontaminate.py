@@ -12,13 +12,16 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.llm.common import stored
+
 _WORD = re.compile(r"\w+")
 #: What separates an item's answer from its question: the last of these that has words behind it.
 _ANSWER = re.compile(r"[\n?]|[.!:]\s")
@@ -46,24 +49,37 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
+class Collection(NamedTuple):
+    """What scores depend on besides the item: number of items, their mean and greatest number of
+    words, and how many of them hold each term."""
+
+    items: int
+    mean: float
+    longest: int
+    spread: Mapping[str, int]
+
+
 class ItemIndex:
     """A BM25 index of test items; scores are shares of what an item scores against itself.
 
     Items without words are never found. ``threshold`` is the share a passage must reach,
     ``overlap`` the part of the question's word 5-grams and of the answer's words that the
-    passage must hold.
+    passage must hold. If the items are part of a larger ``collection``, its figures are used, so
+    that an item scores the same in any part.
     """
 
     def __init__(self, items: list[tuple[int, str]], threshold: float = 0.5, overlap: float = 0.8,
-                 k1: float = 1.2, b: float = 0.75):
+                 k1: float = 1.2, b: float = 0.75, collection: Collection | None = None):
         self.threshold, self.overlap = threshold, overlap
         known = [(number, text) for number, text in items if _words(text)]
         self.numbers = [number for number, _ in known]
         counts = [Counter(_words(text)) for _, text in known]
         lengths = np.array([count.total() for count in counts], float)
-        self.stride = int(max(64, *lengths)) if known else 64
-        spread = Counter(term for count in counts for term in count)
-        self.terms = {term: i for i, term in enumerate(spread)}
+        total, mean, longest, spread = collection or Collection(
+            len(known), lengths.mean() if known else 0.0, int(max(lengths, default=0)),
+            Counter(term for count in counts for term in count))
+        self.stride = max(64, longest)
+        self.terms = {term: i for i, term in enumerate(dict.fromkeys(term for count in counts for term in count))}
         self.parts = [tuple(np.array([self.terms[word] for word in part], np.int32) for part in _question_answer(text))
                       for _, text in known]
         self.blocks = -(-len(known) // _BLOCK_ITEMS)
@@ -71,10 +87,10 @@ class ItemIndex:
         term, share, rest = [], [], np.zeros(self.blocks * _BLOCK_ITEMS)
         walked = []
         for item, count in enumerate(counts):
-            norm = k1 * (1 - b + b * lengths[item] / lengths.mean())
+            norm = k1 * (1 - b + b * lengths[item] / mean)
             own = sorted(count, key=spread.get, reverse=True)
             tf, held = np.array([count[one] for one in own]), np.array([spread[one] for one in own])
-            score = np.log1p((len(known) - held + 0.5) / (held + 0.5)) * tf * (k1 + 1) / (tf + norm)
+            score = np.log1p((total - held + 0.5) / (held + 0.5)) * tf * (k1 + 1) / (tf + norm)
             term.append(np.array([self.terms[one] for one in own]))
             share.append(score / score.sum())
             before = np.cumsum(share[-1])
@@ -155,14 +171,35 @@ def item_indexes(items: DataFrame, slice_bytes: int = 4 << 20, **settings) -> li
     """Indexes of ``items`` (``item_id``, ``text``), each over at most about ``slice_bytes`` of text.
 
     One slice at a time passes through the driver, and each index is sent to the tasks, so that
-    none grows with the number of items. An empty table gives no index.
+    none grows with the number of items. All slices score by the figures of the whole table. An
+    empty table gives no index.
     """
     items = items.where("text is not null").select("item_id", "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = int(total // slice_bytes) + 1
+    if slices == 1:
+        rows = [tuple(row) for row in items.collect()]
+        return [ItemIndex(sorted(rows, key=str), **settings)] if rows else []
+
+    @F.pandas_udf("array<string>")
+    def words(texts: pd.Series) -> pd.Series:
+        return texts.map(_words)
+
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(slices))
-    found = ([tuple(row) for row in items.where(part == i).collect()] for i in range(slices))
-    return [ItemIndex(sorted(rows, key=str), **settings) for rows in found if rows]
+    split = stored(items.select("item_id", "text", part.alias("part"), words("text").alias("words"))
+                   .where(F.size("words") > 0), "benchmark-words")
+    count, mean, longest = split.agg(F.count("*"), F.avg(F.size("words")), F.max(F.size("words"))).first()
+    held = split.select("part", F.explode(F.array_distinct("words")).alias("term")).groupBy("part", "term").count()
+    spread = stored(held.join(held.groupBy("term").agg(F.sum("count").alias("items")), "term")
+                    .select("part", "term", "items"), "benchmark-terms")
+    found = []
+    for i in range(slices):
+        rows = [tuple(row) for row in split.where(F.col("part") == i).select("item_id", "text").collect()]
+        if rows:
+            terms = dict(map(tuple, spread.where(F.col("part") == i).select("term", "items").collect()))
+            whole = Collection(count, mean, longest, terms)
+            found.append(ItemIndex(sorted(rows, key=str), collection=whole, **settings))
+    return found
 
 
 def leaks(text: Column, indexes: list[ItemIndex]) -> Column:

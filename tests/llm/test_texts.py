@@ -170,6 +170,24 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     assert decontaminate.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_leaks_do_not_depend_on_how_the_items_are_sliced(spark):
+    items = [(i, f"{prose(900 + i, 20 + i, 300)}?\n{prose(950 + i, 3, 300)}") for i in range(30)]
+    texts = []
+    for i, text in items:
+        words = text.split()
+        words[::4] = ["changed"] * len(words[::4])
+        texts.append((i, f"{prose(i, 90)} {' '.join(words)} {prose(i + 60, 90)}"))
+    docs, bench = spark.createDataFrame(texts, SCHEMA), spark.createDataFrame(items, "item_id long, text string")
+    found = []
+    for size in (1000, 1 << 20):
+        indexes = decontaminate.item_indexes(bench, slice_bytes=size, overlap=0.0)
+        hits = docs.select("doc_id", F.explode(decontaminate.leaks(F.col("text"), indexes)).alias("leak")).collect()
+        found.append({(r.doc_id, r.leak.item_id): pytest.approx(r.leak.score, abs=1e-5) for r in hits})
+    assert len(found[0]) >= 20
+    assert found[0].keys() == found[1].keys()
+    assert all(found[0][pair] == found[1][pair].expected for pair in found[0])
+
+
 def test_the_leak_index_follows_the_text_of_the_items():
     items = [(i, " ".join(f"w{i}x{j}" for j in range(20))) for i in range(1000)]
     index = decontaminate.ItemIndex(items)
