@@ -7,6 +7,10 @@ them and compares the text of equals.
 
 Repeats are first settled among the documents of a task, and only windows still unseen go to their
 bucket. A passage copied into a third of all documents reaches it once for each few megabytes of text.
+
+A common phrase amid different words can be the minimiser of a large part of all windows. Windows are
+therefore counted by bucket first, and those of overfull buckets are dealt out by a hash of the whole
+window instead.
 """
 
 from __future__ import annotations
@@ -31,6 +35,14 @@ _CHUNK_BYTES = 3 << 20
 #: Text for each bucket, and packed runs that are settled at once within one.
 _BUCKET_BYTES = 3 << 20
 _PACKED_BYTES = 5 << 20
+#: Times the mean number of windows from which a bucket is overfull.
+_OVERFULL = 4
+
+
+def _buckets(words: np.ndarray, window: int, buckets: int) -> np.ndarray:
+    """The bucket of each window's minimiser."""
+    least = sliding_minimum(hash_windows(words, _MINIMISER_WORDS), window - _MINIMISER_WORDS + 1)
+    return (least % np.uint64(buckets)).astype(np.int64)
 
 
 @dataclass
@@ -56,11 +68,12 @@ class Runs:
             text += body[24 * size:].split(b"\n")
         return cls(*np.concatenate(heads, axis=1), text)
 
-    def settle(self, window: int, buckets: int) -> tuple[list[tuple[int, Runs]], pd.DataFrame]:
+    def settle(self, window: int, buckets: int,
+               overfull: frozenset[int] = frozenset()) -> tuple[list[tuple[int, Runs]], pd.DataFrame]:
         """Tell repeated windows from first ones.
 
-        Returns the first ones as runs by bucket, and the repeats as rows ``doc, key, spans``:
-        pairs of first word and number of consecutive windows.
+        Returns the first ones as runs by bucket (those of ``overfull`` ones dealt out anew), and the
+        repeats as rows ``doc, key, spans``: pairs of first word and number of consecutive windows.
         """
         order = np.lexsort((self.first, self.key, self.doc))
         doc, key, first, text = self.doc[order], self.key[order], self.first[order], [self.text[i] for i in order]
@@ -69,10 +82,12 @@ class Runs:
         place = np.arange(len(run)) - np.searchsorted(run, np.arange(len(text)))[run] + first[run]
         for seed in count():
             starts, ends, words = hash_words(raw, seed)
-            if not seed:
-                least = sliding_minimum(hash_windows(words, _MINIMISER_WORDS), window - _MINIMISER_WORDS + 1)
             whole = np.flatnonzero(run[:len(run) - window + 1] == run[window - 1:])
             hashes = hash_windows(words, window)[whole]
+            if not seed:  # all tasks have to send equal windows to one bucket
+                bucket = _buckets(words, window, buckets)[whole]
+                anew = np.isin(bucket, list(overfull))
+                bucket[anew] = (hashes[anew] % np.uint64(buckets)).astype(np.int64)
             by_hash = np.argsort(hashes, kind="stable")
             new = np.concatenate([[True], hashes[by_hash[1:]] != hashes[by_hash[:-1]]]) if len(whole) else whole > 0
             earliest = np.empty(len(whole), np.int64)
@@ -91,7 +106,7 @@ class Runs:
 
         if not len(whole):
             return [], pd.DataFrame({"doc": [], "key": [], "spans": []})
-        bucket = np.where(repeated, -1, (least[whole] % np.uint64(buckets)).astype(np.int64))
+        bucket = np.where(repeated, -1, bucket)
         left, right = stretches(bucket)
         label, at = bucket[left], whole[left]
         owner, begins, sizes = run[at], place[at], right - left + 1
@@ -137,37 +152,63 @@ def _rows(bucket: int, runs: Runs | None, spans: pd.DataFrame | None) -> pa.Reco
                            names=["bucket", "doc", "key", "spans", "runs"])
 
 
-def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
-    """``doc, key, spans`` of windows that occur earlier; several rows a document."""
+def _chunks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
+    """Ids, second keys and texts, words joined by one space, of documents that hold a window."""
+    docs, keys, texts, size = [], [], [], 0
+    for batch in batches:
+        for doc, key, text in zip(*(column.to_pylist() for column in batch.columns)):
+            words = text.encode("utf-8", "replace").split()
+            if len(words) < window:
+                continue
+            docs.append(doc)
+            keys.append(key)
+            texts.append(b" ".join(words))
+            size += len(texts[-1])
+            if size >= _CHUNK_BYTES:
+                yield docs, keys, texts
+                docs, keys, texts, size = [], [], [], 0
+    if texts:
+        yield docs, keys, texts
+
+
+def _overfull_buckets(docs: DataFrame, window: int, buckets: int) -> frozenset[int]:
+    """Buckets whose minimisers draw several times the mean number of windows."""
+    def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows = np.zeros(buckets, np.int64)
+        for _, _, texts in _chunks(batches, window):
+            # Windows across two documents count too: they are few, and no result depends on the counts.
+            _, _, words = hash_words(b" ".join(texts) + b" ")
+            windows += np.bincount(_buckets(words, window, buckets), minlength=buckets)
+        some = np.flatnonzero(windows)
+        yield pa.record_batch([pa.array(some), pa.array(windows[some])], names=["bucket", "windows"])
+
+    counted = stored(docs.select("doc", "key", "text").mapInArrow(count_windows, "bucket long, windows long")
+                     .groupBy("bucket").agg(F.sum("windows").alias("windows")), "window-counts")
+    total = counted.agg(F.sum("windows")).first()[0] or 0
+    return frozenset(row.bucket for row in counted.where(F.col("windows") > _OVERFULL * total / buckets).collect())
+
+
+def _sent_windows(docs: DataFrame, window: int) -> DataFrame:
+    """Packed runs of windows by bucket, and the spans that were settled before."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(total // _BUCKET_BYTES) + 1
-    columns = "bucket long, doc long, key long, spans binary, runs binary"
+    overfull = _overfull_buckets(docs, window, buckets) if buckets > _OVERFULL else frozenset()
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def settle() -> Iterator[pa.RecordBatch]:
+        for docs, keys, texts in _chunks(batches, window):
             runs = Runs(np.array(docs, np.int64), np.array(keys, np.int64), np.zeros(len(docs), np.int64), texts)
-            sent, spans = runs.settle(window, buckets)
+            sent, spans = runs.settle(window, buckets, overfull)
             for bucket, part in sent:
                 yield _rows(bucket, part, None)
             if len(spans):
                 yield _rows(buckets, None, spans)
 
-        docs, keys, texts, size = [], [], [], 0
-        for batch in batches:
-            for doc, key, text in zip(*(column.to_pylist() for column in batch.columns)):
-                words = text.encode("utf-8", "replace").split()
-                if len(words) < window:
-                    continue
-                docs.append(doc)
-                keys.append(key)
-                texts.append(b" ".join(words))
-                size += len(texts[-1])
-                if size >= _CHUNK_BYTES:
-                    yield from settle()
-                    docs, keys, texts, size = [], [], [], 0
-        if texts:
-            yield from settle()
+    return docs.select("doc", "key", "text").mapInArrow(
+        scatter, "bucket long, doc long, key long, spans binary, runs binary")
+
 
+def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
+    """``doc, key, spans`` of windows that occur earlier; several rows a document."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
         for batch in batches:
@@ -188,8 +229,7 @@ def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
             if len(spans):
                 yield _rows(-1, None, spans).select(["doc", "key", "spans"])
 
-    return (docs.select("doc", "key", "text").mapInArrow(scatter, columns)
-            .groupBy("bucket").applyInArrow(gather, "doc long, key long, spans binary"))
+    return _sent_windows(docs, window).groupBy("bucket").applyInArrow(gather, "doc long, key long, spans binary")
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:

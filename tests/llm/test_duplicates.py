@@ -11,6 +11,7 @@ import pytest
 
 from rivulet.llm import exact_dedup, near_copies, passages
 from rivulet.llm.components import components
+from rivulet.llm.words import hash_windows, hash_words
 from tests.llm.builders import odd_documents, prose
 
 LAST = 2**63 - 1
@@ -88,6 +89,22 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch, small):
     assert passages.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_a_common_phrase_amid_different_words_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(passages, "_BUCKET_BYTES", 4000)
+    triples = [f"a{i} b{i} c{i}" for i in range(3000)]
+    phrase = min(triples, key=lambda triple: hash_windows(hash_words(triple.encode() + b" ")[2], 3)[0])
+    rows = [(i, f"{prose(i, 19)} {phrase} {prose(1000 + i, 19)}") for i in range(400)]
+    rows += [(500 + i, f"{prose(2000 + i, 9)} {rows[i][1]}") for i in range(40)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    sent, sizes = passages._sent_windows(docs.selectExpr("doc_id doc", "0L key", "text"), 20), {}
+    for row in sent.where("runs is not null").collect():
+        texts = passages.Runs.unpack([row.runs]).text
+        sizes[row.bucket] = sizes.get(row.bucket, 0) + sum(len(text.split()) - 19 for text in texts)
+    assert len(sizes) > 10 and max(sizes.values()) < 0.2 * sum(sizes.values())
+    found = passages.remove_repeats(docs).collect()
+    assert by_text((r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in found) == removed_by_brute_force(rows, 20)
+
+
 def classes_by_brute_force(rows):
     sets = []
     for _, text in rows:
