@@ -28,7 +28,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each text."""
     index = exact_dedup.DigestIndex(spark, work_dir(spark, "digest-index"))
-    return exact_dedup.keep_first(docs, index, "corpus")
+    early, late = (exact_dedup.keep_first(part, index, name) for name, part in exact_dedup.batches_by_id(docs).items())
+    return early.unionByName(late)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ the batch plus one scan of 40 bytes per known text, however long the texts were.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +76,23 @@ def deduplicate(docs: DataFrame, index: DigestIndex, batch: str) -> DataFrame:
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def batches_by_id(docs: DataFrame) -> dict[str, DataFrame]:
+    """``docs`` in two batches, smaller ids first and null ids last, for an index to take in turn."""
+    middle = docs.agg(F.min("doc_id").cast("double") / 2 + F.max("doc_id").cast("double") / 2).first()[0]
+    early = F.coalesce(F.col("doc_id").cast("double") <= F.lit(middle).cast("double"), F.lit(False))
+    return {"early": docs.where(early), "late": docs.where(~early)}
+
+
+def deduplicate_in_turn(batches: dict[str, DataFrame], index: DigestIndex) -> DataFrame:
+    """:func:`deduplicate` for one batch after the other; ``group_size`` counts equal rows of all."""
+    parts = [deduplicate(docs, index, name).withColumn("batch", F.lit(name)) for name, docs in batches.items()]
+    found = stored(reduce(DataFrame.unionByName, parts), "digest-batches")
+    sizes = (found.groupBy("text_sha256", "batch").agg(F.max("group_size").alias("size"))
+             .groupBy("text_sha256").agg(F.sum("size").alias("group_size")))
+    return found.drop("group_size", "batch").join(sizes, "text_sha256").select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
 def keep_first(docs: DataFrame, index: DigestIndex, batch: str) -> DataFrame:
     """The rows of ``docs`` that :func:`deduplicate` keeps, with all their columns.
 

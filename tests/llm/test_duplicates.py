@@ -51,6 +51,16 @@ def test_index_drops_what_earlier_batches_had_and_repeats_a_batch(spark, scratch
     assert seen.entries().count() == 3
 
 
+def test_batches_in_turn_give_what_one_batch_gives(spark, scratch):
+    docs = spark.createDataFrame(odd_documents(), SCHEMA)
+    seen = index(spark, scratch + "/turns")
+    found = exact_dedup.deduplicate_in_turn(exact_dedup.batches_by_id(docs), seen)
+    whole = exact_dedup.deduplicate(docs, index(spark, scratch + "/whole"), "one")
+    assert by_text(map(tuple, found.collect())) == by_text(map(tuple, whole.collect()))
+    assert {r.batch for r in seen.entries().collect()} == {"early", "late"}
+    assert exact_dedup.deduplicate_in_turn(exact_dedup.batches_by_id(docs.limit(0)), seen).count() == 0
+
+
 def test_keep_first_keeps_columns_and_one_of_repeated_rows(spark, scratch):
     rows = [(1, "x", "p"), (1, "x", "p"), (2, "x ", "q"), (2, "x", "r"), (None, "z", None), (None, "z", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, digest string")
