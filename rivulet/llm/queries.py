@@ -11,11 +11,14 @@ from rivulet.llm import (
     bpe,
     decontaminate,
     exact_dedup,
+    hard_negatives,
     html_text,
     language,
+    line_labels,
     near_copies,
     passages,
     quality,
+    resampling,
     sharding,
     toxicity,
 )
@@ -111,3 +114,27 @@ def shuffled_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     row_key = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
     return sharding.shard_manifest(docs, SHARDS, row_key)
+
+
+def target_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts; the twentieth drawn by it has ranks."""
+    ship_package(spark)
+    return resampling.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def hard_negative_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives for each positive of every hundredth vector.
+
+    Every seventh row first takes the next label, so that some near vectors have another label.
+    """
+    ship_package(spark)
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, base_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"), label.alias("label"))
+    return hard_negatives.mine(rows, F.col("vec_id") % 100 == 0)
+
+
+def content_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's counts for plain rules, its share of content lines, and whether it stays."""
+    ship_package(spark)
+    found = line_labels.judge_lines(spark, F.col("text")).alias("found")
+    return read_table(spark, base_dir, "documents").select("doc_id", found).select("doc_id", "found.*")
