@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.clickstream import normalized_behavior
+from rivulet.operators.prefix import ROWS_BEFORE, chunked_running, span_chunk
 
 DAY = 86_400
 
@@ -80,3 +81,48 @@ def breaches(logins: DataFrame, least: int = 3) -> DataFrame:
             .agg(F.max(F.when(F.col("success"), F.col("ts"))).alias("success_ts"),
                  F.min(F.when(F.col("fails") > 0, F.col("ts"))).alias("first_fail_ts"), F.sum("fails").alias("fails"))
             .where((F.col("fails") >= least) & F.col("success_ts").isNotNull()).drop("run"))
+
+
+def retention(events: DataFrame) -> DataFrame:
+    """``cohort_day, day_no, users, share``: of the shoppers first seen on a day, those active later.
+
+    Days are UTC dates; ``day_no`` counts from the first one, and ``share`` is of all shoppers of that day.
+    """
+    active = events.select("user_id", F.floor(F.col("ts") / DAY).alias("day")).distinct()
+    first = active.groupBy("user_id").agg(F.min("day").alias("first"))
+    users = (active.join(first, "user_id").groupBy("first", (F.col("day") - F.col("first")).cast("int").alias("day_no"))
+             .agg(F.count("*").alias("users")))
+    everyone = F.max("users").over(Window.partitionBy("first"))  # all are there on the day itself
+    return users.select(F.date_from_unix_date(F.col("first").cast("int")).alias("cohort_day"), "day_no", "users",
+                        (F.col("users") / everyone).alias("share"))
+
+
+def password_sprays(logins: DataFrame, within: int = 3600, least: int = 3) -> DataFrame:
+    """``ip, alert_ts, first_fail_ts, accounts``: addresses whose failures hit ``least`` accounts or more.
+
+    Failures of the last ``within`` seconds count, both ends included, and repeated rows once. An alert comes
+    when the number of accounts reaches ``least`` after a failure at which it was lower.
+
+    An account counts from each of its failures to its next one, or until the time is up, so the number is a running
+    sum of arrivals and departures. It is found span by span; each failure is known in its own span and the next.
+    """
+    failed = (logins.where((F.lower(F.trim("status")) == "fail") & F.col("ip").isNotNull())
+              .select("ip", "user_id", "ts").distinct())
+    span = F.floor(F.col("ts") / within)
+    dealt = failed.select("*", span.alias("own"), F.explode(F.array(span, span + 1)).alias("span"))
+    following = F.lead("ts").over(Window.partitionBy("ip", "span", "user_id").orderBy("ts"))
+    gone = F.least(F.coalesce(following, F.col("ts") + within + 1), F.col("ts") + within + 1)
+    changes = dealt.withColumn("gone", gone).select(
+        "ip", "span", F.inline(F.array(
+            F.struct("ts", F.lit(1).alias("change"), F.col("ts").alias("failed"), (F.col("own") == F.col("span")).alias("shown")),
+            F.struct(F.col("gone").alias("ts"), F.lit(-1).alias("change"), F.lit(None).cast("long").alias("failed"),
+                     F.lit(False).alias("shown")))))
+    moments = changes.groupBy("ip", "span", "ts").agg(
+        F.sum("change").alias("change"), F.max("failed").alias("failed"), F.max("shown").alias("shown"))
+    in_time = Window.partitionBy("ip", "span").orderBy("ts")
+    counted = (moments.withColumn("accounts", F.sum("change").over(in_time))
+               .withColumn("first_fail_ts", F.min("failed").over(in_time.rangeBetween(-within, 0)))
+               .where("shown").select("ip", "ts", "first_fail_ts", "accounts"))
+    known = chunked_running(counted, ["ip"], ["ts"], span_chunk("ts", DAY), {"before": ("last", F.col("accounts"))}, ROWS_BEFORE)
+    return known.where((F.col("accounts") >= least) & (F.coalesce("before", F.lit(0)) < least)).select(
+        "ip", F.col("ts").alias("alert_ts"), "first_fail_ts", "accounts")

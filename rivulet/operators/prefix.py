@@ -17,7 +17,7 @@ before their (tiny) shuffle; the only full shuffle is the one under the chunk wi
 input is read twice, once per branch; when it is expensive to derive (parsed text), store
 it first and run the scan on the stored table.
 
-This is exact for associative aggregates: count, sum, max and first-by-order.
+This is exact for associative aggregates: count, sum, max, and first and last by order.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ ROWS_BEFORE = "rows_before"        # rows strictly before this one
 RANGE_BEFORE = "range_before"      # rows whose (single, integral) order value is smaller
 RANGE_UPTO = "range_upto"          # rows whose order value is smaller or equal
 
-KINDS = ("count", "sum", "max", "first")
+KINDS = ("count", "sum", "max", "first", "last")
 
 
 def _frame(w, frame: str):
@@ -57,6 +57,8 @@ def _running(kind: str, value: str) -> Column:
         return F.max(F.col(value))
     if kind == "first":
         return F.first(F.col(value), ignorenulls=False)
+    if kind == "last":
+        return F.last(F.col(value), ignorenulls=True)
     raise ValueError(kind)
 
 
@@ -69,6 +71,8 @@ def _chunk_total(kind: str, value: str, order_struct: str) -> Column:
         return F.max(F.col(value))
     if kind == "first":
         return F.min_by(F.col(value), F.col(order_struct))
+    if kind == "last":
+        return F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order_struct)))
     raise ValueError(kind)
 
 
@@ -79,6 +83,8 @@ def _carry(kind: str, total: str) -> Column:
         return F.max(F.col(total))
     if kind == "first":
         return F.first(F.col(total), ignorenulls=False)
+    if kind == "last":
+        return F.last(F.col(total), ignorenulls=True)
     raise ValueError(kind)
 
 
@@ -92,6 +98,8 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
         return F.greatest(carry, local)
     if kind == "first":
         return F.coalesce(carry, local)
+    if kind == "last":
+        return F.coalesce(local, carry)
     raise ValueError(kind)
 
 
@@ -101,7 +109,8 @@ def chunked_running(df: DataFrame, keys: Sequence[str], order: Sequence[str], ch
 
     ``chunk`` must be non-decreasing along ``order`` within a key, for example
     ``floor(seq / span)``; for range frames, equal order values must share a chunk.
-    The ``first`` kind gives the value of the key's first row in ``order``.
+    The ``first`` kind gives the value of the key's first row in ``order``, the ``last`` kind the
+    latest value in the frame that is not null.
     """
     keys, order = list(keys), list(order)
     for kind, _ in aggs.values():

@@ -16,6 +16,11 @@ from rivulet.operators.prefix import ROWS_BEFORE, ROWS_UPTO, chunked_running, sp
 DEFAULT_SEQ_SPAN = 1 << 20
 
 
+def finite(readings: DataFrame) -> DataFrame:
+    """Readings whose temperature is neither NaN nor infinite."""
+    return readings.filter(F.abs("temperature") < float("inf"))  # NaN is larger than infinity
+
+
 def running_max_first_time(readings: DataFrame, key: str = "id", order: str = "seq",
                            span: int = DEFAULT_SEQ_SPAN) -> DataFrame:
     """One row per reading: ``order, key, timestamp, temperature`` where temperature is the

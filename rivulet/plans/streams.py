@@ -60,6 +60,14 @@ SELECT seq, id, timestamp, temperature, make_timestamp(epoch_us(arrived_at))::DA
 FROM readings
 """
 
+TEMPERATURE_JUMP_ALERTS_SQL = f"""
+WITH {READINGS_CTE},
+r AS (SELECT seq, id, timestamp, temperature,
+             lag(temperature) OVER (PARTITION BY id ORDER BY seq) AS previous
+      FROM readings WHERE isfinite(temperature))
+SELECT * FROM r WHERE abs(temperature - previous) > 10
+"""
+
 CUSTOM_SOURCE_SQL = """
 SELECT 'sensor' AS label, seq, sensor_id, emitted_ms, delta FROM sensor_deltas
 """
@@ -113,6 +121,12 @@ def level_from_deltas_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.carried_levels(spark, deltas, registry, work_dir(spark, "level_from_deltas"))
 
 
+def temperature_jump_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the readings; those over 10 degrees from the sensor's reading before them."""
+    lines = stream_table(spark, base_dir, "sensor_lines")
+    return jobs.carried_jumps(spark, lines, work_dir(spark, "temperature_jump_alerts"))
+
+
 def running_max_keyed_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """The running maximum with Python keyed state (one accumulator per sensor in the state
     store) instead of the carry table; the same rows."""

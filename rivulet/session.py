@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -84,6 +84,14 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), "rivulet", job, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` below the checkpoint folder and read it back, so that later steps neither repeat
+    its work nor depend on the executors that did it."""
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED = "rivulet.package.shipped"
 
 

@@ -1,6 +1,6 @@
 """Running aggregates on streams without Python: each micro-batch is a batch job.
 
-For associative aggregates (count, sum, max, first), a stream's running value is the
+For associative aggregates (count, sum, max, first, last), a stream's running value is the
 key's value before the micro-batch (its carry) combined with the running value inside the
 batch. In ``foreachBatch``:
 
@@ -37,6 +37,8 @@ def _total(kind: str, value: Column, order: Column) -> Column:
         return F.max(value)
     if kind == "first":
         return F.min_by(value, order)
+    if kind == "last":
+        return F.max_by(value, F.when(value.isNotNull(), order))
     raise ValueError(kind)
 
 
@@ -49,6 +51,8 @@ def _combine(kind: str, before: Column, now: Column) -> Column:
         return F.greatest(before, now)
     if kind == "first":
         return F.coalesce(before, now)
+    if kind == "last":
+        return F.coalesce(now, before)
     raise ValueError(kind)
 
 

@@ -178,6 +178,22 @@ def carried_running_max(spark: SparkSession, lines: DataFrame, work: str,
     return carry.read_output(spark, out)
 
 
+def carried_jumps(spark: SparkSession, lines: DataFrame, work: str, degrees: float = 10.0,
+                  span: int = sensors.DEFAULT_SEQ_SPAN, timeout_s: float | None = None) -> DataFrame:
+    """Readings on a stream that differ by more than ``degrees`` from the sensor's reading before:
+    ``seq, id, timestamp, temperature, previous``. Readings that are no finite number are passed
+    over. The carry table holds each sensor's latest temperature."""
+    from rivulet.operators.prefix import ROWS_BEFORE, span_chunk
+    from rivulet.streaming import carry
+
+    out = carry.run_running(spark, sensors.finite(reading_ops.readings(lines)), ["id"], ["seq"],
+                            span_chunk("seq", span), {"previous": ("last", F.col("temperature"))},
+                            ["seq", "id", "timestamp", "temperature", "previous"], work, timeout_s,
+                            keep=F.abs(F.col("temperature") - F.col("previous")) > degrees,
+                            frame=ROWS_BEFORE)
+    return carry.read_output(spark, out)
+
+
 def carried_levels(spark: SparkSession, deltas: DataFrame, registry: DataFrame, work: str,
                    span: int = sensors.DEFAULT_SEQ_SPAN, timeout_s: float | None = None) -> DataFrame:
     """Levels on a stream of deltas with the per-sensor carry table: base plus deltas so far."""

@@ -76,6 +76,8 @@ def merge_batch(spark: SparkSession, table_dir: str, schemas: dict[str, str], ba
     ``<table_dir>/<part>/version=<n>``. The previous version is the newest logged one below
     ``batch_id + 1``, so a replayed batch reads the same input and overwrites its own version
     with the same rows. A version becomes visible only once its number is in the log.
+
+    A replay needs no version before the previous one. Such a version is deleted if this process wrote it.
     """
     target = batch_id + 1
     previous = latest_version(spark, table_dir, below=target)
@@ -85,6 +87,20 @@ def merge_batch(spark: SparkSession, table_dir: str, schemas: dict[str, str], ba
         frame.write.mode("overwrite").parquet(_part_dir(table_dir, name, target))
     spark.createDataFrame([(target,)], "version bigint").write.mode("append").parquet(
         _log_dir(table_dir))
+    own = _WRITTEN.setdefault(table_dir, [])
+    own.append((target, [_part_dir(table_dir, name, target) for name in schemas]))
+    while own and previous is not None and own[0][0] < previous:
+        for folder in own.pop(0)[1]:
+            _delete_folder(spark, folder)
+
+
+#: Versions that this process wrote and has not deleted: table folder -> (version, its folders).
+_WRITTEN: dict[str, list[tuple[int, list[str]]]] = {}
+
+
+def _delete_folder(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def read_part(spark: SparkSession, table_dir: str, name: str, schema: str) -> DataFrame:

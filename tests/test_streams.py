@@ -22,6 +22,7 @@ CASES = [
     (plans.running_max_temperature, sensor_plans.RUNNING_MAX_FIRST_TIME_SQL),
     (plans.running_max_latest_time, sensor_plans.RUNNING_MAX_LATEST_TIME_SQL),
     (plans.level_from_deltas_stream, sensor_plans.LEVEL_FROM_DELTAS_SQL),
+    (plans.temperature_jump_alerts, plans.TEMPERATURE_JUMP_ALERTS_SQL),
     (plans.temperature_status_feed, sensor_plans.TEMPERATURE_STATUS_FEED_SQL),
     (plans.reading_table_load, plans.READING_TABLE_LOAD_SQL),
     (plans.sensor_latest_upsert, sensor_plans.SENSOR_LATEST_SQL),
@@ -89,6 +90,22 @@ def test_running_max_survives_restart_and_batch_cuts(spark, sf_small, scratch):
     assert_same_bag(rows_of(spark.read.parquet(out)), rows_of(expected))
 
 
+@pytest.mark.parametrize("parts,span", [(1, 3), (5, 1000)])
+def test_temperature_jumps_are_the_same_for_any_batches_and_a_restart(spark, scratch, parts, span):
+    values = ["a,1,20", "a,2,30", "b,1,5", "a,9,30.5", "a,3,nan", "broken", "a,4,19", "b,2,15.1", "a,4,19", "c,1,99",
+              "a,5,infinity", "b,3,5.1", "a,0,40"]
+    lines = spark.createDataFrame(list(enumerate(values)), "seq long, value string").coalesce(1)
+    lines.write.parquet(scratch + "/source")
+    source = next(n for n in os.listdir(scratch + "/source") if n.endswith(".parquet"))
+    files = _split_table(f"{scratch}/source/{source}", scratch + "/all", "lines", parts)
+    for upto in (len(files) // 2, len(files)):
+        _stage(files, scratch + "/inbox", upto)
+        stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", "1").parquet(scratch + "/inbox")
+        if upto:
+            found = jobs.carried_jumps(spark, stream, scratch + "/work", span=span, timeout_s=300)
+    assert sorted(rows_of(found)) == [(6, "a", 4, 19.0, 30.5), (7, "b", 2, 15.1, 5.0), (12, "a", 0, 40.0, 19.0)]
+
+
 def test_running_word_count_stream_equals_batch_across_restart(spark, sf_small, scratch):
     files = _split_table(f"{sf_small}/word_lines.parquet", os.path.join(scratch, "all"), "w", 4)
     inbox, out, ckpt = (os.path.join(scratch, d) for d in ("inbox", "out", "ckpt"))
