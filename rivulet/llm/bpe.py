@@ -10,7 +10,6 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
-from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +20,8 @@ from pyspark.sql import functions as F
 
 #: Entries of each memory in a Python worker; what comes later is encoded anew.
 _MEMO = 300_000
+#: The tokenizer of this process, by vocabulary file.
+_OPEN: dict[str, BpeTokenizer] = {}
 _SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to the patterns of vocabularies
 
 
@@ -121,19 +122,28 @@ class BpeColumns:
         BpeTokenizer(definition)  # refuses an unsuitable file here, not in a task
         shared = spark.sparkContext.broadcast(definition)
 
+        def tokenizer() -> BpeTokenizer:
+            # one for all functions of a worker; its tables fill up as texts come
+            known = _OPEN.get(vocabulary)
+            if known is None:
+                _OPEN.clear()
+                known = _OPEN[vocabulary] = BpeTokenizer(shared.value)
+            return known
+
+        @F.pandas_udf("ids array<int>, decoded string")
+        def there_and_back(texts: pd.Series) -> pd.DataFrame:
+            ids = [tokenizer().encode(text) for text in texts]
+            return pd.DataFrame({"ids": ids, "decoded": [tokenizer().decode(own.tolist()) for own in ids]})
+
         @F.pandas_udf("array<int>")
-        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            tokenizer = BpeTokenizer(shared.value)
-            for texts in batches:
-                yield pd.Series([tokenizer.encode(text) for text in texts], dtype=object)
+        def encode(texts: pd.Series) -> pd.Series:
+            return pd.Series([tokenizer().encode(text) for text in texts], dtype=object)
 
         @F.pandas_udf("string")
-        def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            tokenizer = BpeTokenizer(shared.value)
-            for rows in batches:
-                yield pd.Series([None if ids is None else tokenizer.decode(ids.tolist()) for ids in rows], dtype=object)
+        def decode(rows: pd.Series) -> pd.Series:
+            return pd.Series([None if ids is None else tokenizer().decode(ids.tolist()) for ids in rows], dtype=object)
 
-        self._encode, self._decode = encode, decode
+        self._encode, self._decode, self._both = encode, decode, there_and_back
 
     def encode(self, text: Column) -> Column:
         """Token ids of a text; none for a null or empty one. Special tokens' names count as such."""
@@ -142,3 +152,10 @@ class BpeColumns:
     def decode(self, ids: Column) -> Column:
         """The text of token ids, byte letters and word ends as they stand in the vocabulary."""
         return self._decode(ids)
+
+    def encode_and_decode(self, text: Column) -> Column:
+        """A struct of a text's token ids, ``ids``, and the text that they stand for, ``decoded``.
+
+        Takes one Python worker, where a call of each function on its own would keep two at work.
+        """
+        return self._both(text)
