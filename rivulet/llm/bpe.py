@@ -10,16 +10,20 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 #: Entries of each memory in a Python worker; what comes later is encoded anew.
-_MEMO = 300_000
+_MEMO = 150_000
+_ROWS = 200  # documents encoded between two batches of results
 #: The tokenizer of this process, by vocabulary file.
 _OPEN: dict[str, BpeTokenizer] = {}
 _SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to the patterns of vocabularies
@@ -130,11 +134,6 @@ class BpeColumns:
                 known = _OPEN[vocabulary] = BpeTokenizer(shared.value)
             return known
 
-        @F.pandas_udf("ids array<int>, decoded string")
-        def there_and_back(texts: pd.Series) -> pd.DataFrame:
-            ids = [tokenizer().encode(text) for text in texts]
-            return pd.DataFrame({"ids": ids, "decoded": [tokenizer().decode(own.tolist()) for own in ids]})
-
         @F.pandas_udf("array<int>")
         def encode(texts: pd.Series) -> pd.Series:
             return pd.Series([tokenizer().encode(text) for text in texts], dtype=object)
@@ -143,7 +142,7 @@ class BpeColumns:
         def decode(rows: pd.Series) -> pd.Series:
             return pd.Series([None if ids is None else tokenizer().decode(ids.tolist()) for ids in rows], dtype=object)
 
-        self._encode, self._decode, self._both = encode, decode, there_and_back
+        self._encode, self._decode, self._tokenizer = encode, decode, tokenizer
 
     def encode(self, text: Column) -> Column:
         """Token ids of a text; none for a null or empty one. Special tokens' names count as such."""
@@ -153,9 +152,23 @@ class BpeColumns:
         """The text of token ids, byte letters and word ends as they stand in the vocabulary."""
         return self._decode(ids)
 
-    def encode_and_decode(self, text: Column) -> Column:
-        """A struct of a text's token ids, ``ids``, and the text that they stand for, ``decoded``.
+    def encode_and_decode(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """``docs`` with the token ids, ``ids``, and what they stand for, ``decoded``, in place of ``text``.
 
-        Takes one Python worker, where a call of each function on its own would keep two at work.
+        One Python worker does both, a few rows at a time, so that neither all texts of a batch nor their
+        tokens are held more than once.
         """
-        return self._both(text)
+        tokenizer, others = self._tokenizer, [name for name in docs.columns if name not in (text, "ids", "decoded")]
+
+        def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), _ROWS):
+                    some = batch.slice(start, _ROWS)
+                    ids = [tokenizer().encode(own.as_py()) for own in some.column(text)]
+                    decoded = [tokenizer().decode(own.tolist()) for own in ids]
+                    yield pa.RecordBatch.from_arrays(
+                        [*(some.column(name) for name in others), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())],
+                        [*others, "ids", "decoded"])
+
+        schema = docs.select(*others).schema.add("ids", ArrayType(IntegerType())).add("decoded", "string")
+        return docs.select(*others, text).mapInArrow(there_and_back, schema)

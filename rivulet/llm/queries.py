@@ -57,10 +57,10 @@ def token_ids(spark: SparkSession, base_dir: str, vocabulary: str | None = None)
     """
     ship_package(spark)
     columns = bpe.BpeColumns(spark, vocabulary or default_vocabulary())
-    found = read_table(spark, base_dir, "documents").select("doc_id", columns.encode_and_decode(F.col("text")).alias("found"))
-    return found.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join("found.ids", " "), 256).alias("ids_sha256"),
-                        F.sha2("found.decoded", 256).alias("decoded_sha256"))
+    found = columns.encode_and_decode(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -146,6 +146,10 @@ def test_tokens_equal_the_tokenizers_library(spark):
         expected = known.encode(row.text or "", add_special_tokens=False).ids
         assert row.ids == expected, row.text
         assert row.back == known.decode(expected, skip_special_tokens=False)
+    both = columns.encode_and_decode(rows.select("text", F.col("text").alias("own"), F.lit(1).alias("decoded"))).collect()
+    assert [(r.ids, r.decoded) for r in both] == [(r.ids, r.back) for r in rows.select(
+        "ids", columns.decode(F.col("ids")).alias("back")).collect()]
+    assert [r.own for r in both] == texts and columns.encode_and_decode(rows.select("text").limit(0)).count() == 0
 
 
 def test_unsuitable_vocabularies_are_refused():
