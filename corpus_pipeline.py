@@ -49,8 +49,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Each document's token ids, their number, and the text they decode to."""
     ship_package(spark)
     columns = bpe.BpeColumns(spark, queries.default_vocabulary())
-    found = docs.select("doc_id", "lang", "source", columns.encode_and_decode(F.col("text")).alias("found"))
-    return found.select("doc_id", "lang", "source", "found.ids", F.size("found.ids").cast("long").alias("n_tokens"), "found.decoded")
+    found = columns.encode_and_decode(docs.select("doc_id", "lang", "source", "text"))
+    return found.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
