@@ -30,13 +30,13 @@ SHINGLE_WORDS = 5
 _CHUNK_BYTES = 2 << 20
 #: Shingles are counted in so many chunks together, and are common there if one of so many
 #: different documents has them.
-_COUNTED_CHUNKS, _COMMON = 8, 500
+_COUNTED_CHUNKS, _COMMON = 4, 500
 #: Neighbours that the first round compares each group with, for each shingle they share.
 _ORDERS = 2
 #: Hashes by which the second round sees that a pair shares an earlier shingle.
 _SEEDS = 3
-#: 64-bit words of the bitmap that spares documents outside all pairs a shuffle: 2 MB in all.
-_BITMAP_WORDS = 1 << 17
+#: The bitmap that spares documents outside all pairs a shuffle has at most two to this power of 64-bit words.
+_BITMAP_POWER = 20
 #: Stands for a null id, so that it sorts after all others.
 _NO_ID = 2**63 - 1
 
@@ -64,29 +64,52 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([spread.sum()], np.uint64))[0] >> np.uint64(1)) if len(shingles) else 0
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray]]]:
+def _outline(shingles: np.ndarray) -> bytes:
+    """One bit or more for each shingle of a set: whether an odd number of them falls on it.
+
+    The size is the next power of two, so a longer outline can be folded to the length of a shorter one.
+    """
+    size = 1 << max(len(shingles).bit_length(), 6)
+    places = (shingles & np.uint64(size - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=size) & 1).astype(bool), bitorder="little").tobytes()
+
+
+def _may_be_similar(a: bytes, b: bytes, shingles: int, percent: int) -> bool:
+    """Whether sets with these outlines and so many shingles together can be similar enough.
+
+    Each bit that differs stands for a shingle that only one of them has, so no similar pair is refused.
+    """
+    size, other = sorted((len(a), len(b)))
+    long, short = (int.from_bytes(one, "little") for one in sorted((a, b), key=len, reverse=True))
+    while other > size:
+        other //= 2
+        long = (long >> 8 * other) ^ (long & ((1 << 8 * other) - 1))
+    return (long ^ short).bit_count() <= shingles - 2 * -(-shingles * percent // (100 + percent))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[tuple[list, list[np.ndarray]]]:
     """Document ids with text keys, and shingle sets, a bounded amount of text at a time."""
     docs, texts, size = [], [], 0
     for batch in batches:
-        for doc, key, text in zip(*(batch[name].to_pylist() for name in ("doc", "key", "text"))):
-            docs.append((doc, key))
-            texts.append(text)
-            size += len(text or "")
-            if size >= _CHUNK_BYTES:
+        for doc, key, text in zip(*(batch[name] for name in ("doc", "key", "text"))):
+            docs.append((doc.as_py(), key.as_py()))
+            texts.append(text.as_py())
+            size += len(texts[-1] or "")
+            if size >= chunk_bytes:
                 yield docs, _shingle_sets(texts)
                 docs, texts, size = [], [], 0
     if docs:
         yield docs, _shingle_sets(texts)
 
 
-def _common_shingles(docs: DataFrame, most: int = 200_000) -> np.ndarray:
+def _common_shingles(docs: DataFrame, chunk_bytes: int, most: int = 200_000) -> np.ndarray:
     """Shingles that many documents share, from the least common on.
 
     At most ``most``, the commonest. They only decide which shingles come last in the common
     order, so the bound costs speed, never a link.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = _chunks(batches)
+        chunks = _chunks(batches, chunk_bytes)
         while some := list(islice(chunks, _COUNTED_CHUNKS)):
             distinct = list({_set_id(one): one for _, sets in some for one in sets}.values())
             shingles, counts = np.unique(np.concatenate(distinct), return_counts=True)
@@ -99,18 +122,19 @@ def _common_shingles(docs: DataFrame, most: int = 200_000) -> np.ndarray:
     return rows["shingle"].to_numpy(np.int64)[::-1].view(np.uint64)
 
 
-def _signatures(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
-    """``doc, key, n, set_id, group_id, prefix``; the prefix only on a group's first row in a task's chunk."""
+def _signatures(docs: DataFrame, common: np.ndarray, percent: int, chunk_bytes: int) -> DataFrame:
+    """``doc, key, n, set_id, group_id, outline, prefix``; the prefix only on a group's first row in a task's chunk."""
     order = np.argsort(common)
     shared = docs.sparkSession.sparkContext.broadcast((common[order], order))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, ranks = shared.value
-        for docs, sets in _chunks(batches):
-            columns, seen = [[], [], [], []], set()
+        for docs, sets in _chunks(batches, chunk_bytes):
+            columns, seen = [[], [], [], [], []], set()
             for shingles in sets:
-                n, prefix, group = len(shingles), None, 0
+                n, prefix, group, outline = len(shingles), None, 0, None
                 if n:
+                    outline = _outline(shingles)
                     if len(known):
                         at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
                         late = known[at] == shingles
@@ -121,14 +145,14 @@ def _signatures(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
                     if group not in seen:
                         seen.add(group)
                         prefix = first.view(np.int64)
-                for column, value in zip(columns, (n, _set_id(shingles), group, prefix)):
+                for column, value in zip(columns, (n, _set_id(shingles), group, outline, prefix)):
                     column.append(value)
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
             ids = [pa.array(column, pa.int64()) for column in zip(*docs)]
             yield pa.record_batch([*ids, *map(pa.array, columns, kinds)],
-                                  names=["doc", "key", "n", "set_id", "group_id", "prefix"])
+                                  names=["doc", "key", "n", "set_id", "group_id", "outline", "prefix"])
 
-    return docs.mapInArrow(sign, "doc long, key long, n long, set_id long, group_id long, prefix array<long>")
+    return docs.mapInArrow(sign, "doc long, key long, n long, set_id long, group_id long, outline binary, prefix array<long>")
 
 
 def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
@@ -138,24 +162,36 @@ def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
 def _maybe_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc`` is in ``wanted``, and few others.
 
-    Tests a broadcast bitmap of hashes. Its size is fixed: the more documents are wanted, the more
-    others pass.
+    Tests a broadcast bitmap of hashes, with at least 64 bits for each wanted document until it has reached its
+    largest size; beyond that, more others pass.
     """
-    word = (F.xxhash64("doc").bitwiseAND(F.lit(_BITMAP_WORDS - 1))).alias("word")
+    words = 1 << min(wanted.count().bit_length(), _BITMAP_POWER)
+    word = (F.xxhash64("doc").bitwiseAND(F.lit(words - 1))).alias("word")
     bit = F.expr("shiftleft(1L, int(shiftrightunsigned(xxhash64(doc), 58)))")
     bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
     return (docs.withColumn("word", word).join(F.broadcast(bitmap), "word")
             .where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits"))
 
 
-def _links(pairs: DataFrame, docs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """Those of the set pairs ``a, b`` that are similar enough, by comparing the whole sets."""
-    pairs = stored(pairs, "pairs")
+def _links(pairs: DataFrame, docs: DataFrame, signed: DataFrame, percent: int, chunk_bytes: int) -> DataFrame:
+    """Those of the set pairs ``a, b`` that are similar enough.
+
+    Outlines of a few bytes refuse nearly all others, so only texts with a likely copy are read again and moved.
+    """
+    @F.pandas_udf("boolean")
+    def likely(a: pd.Series, b: pd.Series, shingles: pd.Series) -> pd.Series:
+        return pd.Series([_may_be_similar(*one, percent) for one in zip(a, b, shingles.tolist())], dtype=bool)
+
+    outlines = signed.where("n > 0").groupBy("set_id").agg(F.first("outline").alias("outline"), F.first("n").alias("n"))
+    ends = [outlines.select(F.col("set_id").alias(side), F.struct("outline", "n").alias(f"{side}_end")) for side in "ab"]
+    pairs = stored(pairs.join(ends[0], "a").join(ends[1], "b")
+                   .where(likely("a_end.outline", "b_end.outline", F.col("a_end.n") + F.col("b_end.n")))
+                   .select("a", "b"), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     sources = signed.groupBy("set_id").agg(F.min("doc").alias("doc")).join(wanted, "set_id", "left_semi")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, sets in _chunks(batches):
+        for _, sets in _chunks(batches, chunk_bytes):
             yield pa.record_batch([pa.array([_set_id(one) for one in sets], pa.int64()),
                                    pa.array([one.tobytes() for one in sets], pa.binary())], names=["set_id", "items"])
 
@@ -233,7 +269,7 @@ def _across(shared: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     return pairs(rows, "shingle", could_link).union(pairs(mixed(members, "group_id"), "group_id")).distinct()
 
 
-def near_copy_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
+def near_copy_classes(docs: DataFrame, percent: int = 80, chunk_bytes: int = _CHUNK_BYTES) -> DataFrame:
     """The class of every row of ``docs`` (``doc_id``, ``text``).
 
     Returns ``doc_id, n_shingles, component_id, text_crc32, stays``.
@@ -245,10 +281,12 @@ def near_copy_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
     other; a class of such rows alone has a null ``component_id``. Rows may repeat. ``stays`` marks
     one document of each class, that with the least ``doc_id`` (then checksum of the text).
 
+    Tasks read about ``chunk_bytes`` of text at a time; the classes don't depend on it.
+
     Sets are told apart by 63-bit digests and shingles by 64-bit hashes.
     """
     docs = docs.select(*_document_key(), "text")
-    signed = stored(_signatures(docs, _common_shingles(docs), percent), "signatures")
+    signed = stored(_signatures(docs, _common_shingles(docs, chunk_bytes), percent, chunk_bytes), "signatures")
     members = stored(signed.where("n > 0").select("group_id", "set_id", "n").distinct(), "members")
 
     by_shingle = Window.partitionBy("shingle").orderBy(
@@ -265,10 +303,10 @@ def near_copy_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
               .where("before is not null or after is not null").drop("after"))
     shared = stored(shared, "shared-shingles")
 
-    classes = components(_links(_neighbours(shared, members, percent), docs, signed, percent))
+    classes = components(_links(_neighbours(shared, members, percent), docs, signed, percent, chunk_bytes))
     classed = stored(members.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left")
                      .select("group_id", "set_id", "n", F.coalesce("component", "set_id").alias("class")), "classes")
-    late = _links(_across(shared, classed, percent), docs, signed, percent)
+    late = _links(_across(shared, classed, percent), docs, signed, percent, chunk_bytes)
     ends = [classed.select(F.col("set_id").alias(side), F.col("class").alias(f"{side}_class")) for side in "ab"]
     joined = components(late.join(ends[0], "a").join(ends[1], "b")
                         .select(F.col("a_class").alias("a"), F.col("b_class").alias("b")))

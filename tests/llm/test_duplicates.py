@@ -7,11 +7,12 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 
 from rivulet.llm import exact_dedup, near_copies, passages
 from rivulet.llm.components import components
-from rivulet.llm.words import hash_windows, hash_words
+from rivulet.llm.words import hash_windows, hash_words, mix
 from tests.llm.builders import odd_documents, prose
 
 LAST = 2**63 - 1
@@ -139,10 +140,8 @@ def classes_by_brute_force(rows):
                    for i, (doc, _) in enumerate(rows))
 
 
-@pytest.mark.parametrize("small", [False, True])
-def test_near_copy_classes_match_brute_force(spark, monkeypatch, small):
-    if small:
-        monkeypatch.setattr(near_copies, "_CHUNK_BYTES", 2000)
+@pytest.mark.parametrize("chunk_bytes", [2000, 2 << 20])
+def test_near_copy_classes_match_brute_force(spark, chunk_bytes):
     rng, rows = random.Random(7), odd_documents()
     base = prose(50, 150).split()
     for i in range(60):  # a large class whose members differ in one to four words
@@ -150,10 +149,23 @@ def test_near_copy_classes_match_brute_force(spark, monkeypatch, small):
         for _ in range(rng.randrange(1, 5)):
             words[rng.randrange(len(words))] = f"x{rng.randrange(999)}"
         rows.append((1000 + i, " ".join(words)))
-    found = near_copies.near_copy_classes(spark.createDataFrame(rows, SCHEMA)).collect()
+    found = near_copies.near_copy_classes(spark.createDataFrame(rows, SCHEMA), chunk_bytes=chunk_bytes).collect()
     assert by_text((r.doc_id, r.n_shingles, r.component_id) for r in found) == classes_by_brute_force(rows)
 
 
+def test_outlines_refuse_no_similar_pair():
+    rng, refused = np.random.default_rng(1), 0
+    for n in [1, 2, 5, 30, 62, 63, 64, 65, 250, 900, 5000] * 20:
+        one = np.unique(mix(rng.integers(0, 2 ** 63, n, np.uint64)))
+        share = rng.choice([0.0, 0.7, 0.85, 0.9, 0.95, 1.0])
+        other = np.unique(np.concatenate([one[rng.random(len(one)) < share], mix(rng.integers(0, 2 ** 63, rng.integers(0, n // 8 + 2), np.uint64))]))
+        similar = 100 * len(np.intersect1d(one, other)) >= 80 * len(np.union1d(one, other))
+        may = near_copies._may_be_similar(near_copies._outline(one), near_copies._outline(other), len(one) + len(other), 80)
+        assert may or not similar
+        refused += not may
+    assert refused > 40
+
+
 def test_keep_one_of_each_class(spark):
     rows = [(*row, "x") for row in odd_documents()]
     docs = spark.createDataFrame(rows, SCHEMA + ", key string")
