@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 from rivulet.llm.common import one_space, stored
 
 
+def bucket_count(docs: DataFrame, rows_each: int = 2_000_000, least: int = 16) -> int:
+    """Buckets for an index that starts with ``docs``: one for so many rows, so that tasks stay small."""
+    return max(least, docs.count() // rows_each + 1)
+
+
 def text_digest(text: Column) -> Column:
     """SHA-256, as 32 bytes, of the text with each run of white space as one space."""
     return F.unhex(F.sha2(one_space(text).cast("binary"), 256))
@@ -25,8 +30,8 @@ def text_digest(text: Column) -> Column:
 class DigestIndex:
     """The digests below ``path``, with the document that first had each.
 
-    ``buckets`` is fixed when an index is first made; open it with the same number later. Use
-    about one bucket for each 256 MB of index (6 million texts).
+    ``buckets`` is fixed when an index is first made; open it with the same number later.
+    :func:`bucket_count` gives one that suits a table.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 16):

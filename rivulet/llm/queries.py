@@ -105,8 +105,9 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the one that stays of its equal texts; a first batch fills the digest index for a second."""
-    index = exact_dedup.DigestIndex(spark, work_dir(spark, "digest-index"))
-    return exact_dedup.deduplicate_in_turn(exact_dedup.batches_by_id(read_table(spark, base_dir, "documents")), index)
+    docs = read_table(spark, base_dir, "documents")
+    index = exact_dedup.DigestIndex(spark, work_dir(spark, "digest-index"), exact_dedup.bucket_count(docs))
+    return exact_dedup.deduplicate_in_turn(exact_dedup.batches_by_id(docs), index)
 
 
 def shuffled_shards(spark: SparkSession, base_dir: str) -> DataFrame:
