@@ -30,6 +30,8 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _BREAKING = set("""address article aside blockquote body caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section
     summary table tbody td tfoot th thead tr ul""".split())
+#: Elements that hold one piece of a text; what encloses them holds the text.
+_PIECES = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary td th tr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _SIDE_ELEMENTS = set("nav footer aside form menu dialog".split())
 #: Words of class, id and role names that mark what surrounds an article.
@@ -49,7 +51,8 @@ _NEGATIONS = {"has", "no", "non", "with", "without"}
 class Block(NamedTuple):
     """A run of text between block-level tags. The first two say what it lies in.
 
-    ``aside`` is 2 in elements set aside and in listings, 1 in parts that only a name sets aside.
+    ``aside`` is 2 in elements set aside and in listings, 1 in parts that only a name sets aside. ``holder`` is
+    the number of the element that holds the text which the block is a piece of.
     """
 
     aside: int
@@ -57,6 +60,7 @@ class Block(NamedTuple):
     words: int
     links: float
     text: str
+    holder: int
 
 
 #: Typical blocks: how far set aside, whether in an article (-1: the page has one elsewhere), own
@@ -114,14 +118,14 @@ LABELLED_BLOCKS = [
 def blocks_of(page: str | None) -> list[Block]:
     """The text blocks of a page in order, white space as one space, references decoded."""
     page, found, pieces, linked = page or "", [], [], []
-    open_tags: list[tuple[str, int, bool]] = []  # tag, set aside, in an article
+    open_tags: list[tuple[str, int, bool, int]] = []  # tag, set aside, in an article, holder
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
             links = len("".join(html.unescape("".join(linked)).split())) / len(text.replace(" ", ""))
-            _, aside, article = open_tags[-1] if open_tags else ("", 0, False)
-            found.append(Block(aside, article, len(text.split(" ")), min(links, 1.0), text))
+            _, aside, article, holder = open_tags[-1] if open_tags else ("", 0, False, 0)
+            found.append(Block(aside, article, len(text.split(" ")), min(links, 1.0), text, holder))
         pieces.clear()
         linked.clear()
 
@@ -145,13 +149,13 @@ def blocks_of(page: str | None) -> list[Block]:
             continue
         if not match["end"]:
             if not match["attributes"].endswith("/"):
-                _, aside, article = open_tags[-1] if open_tags else ("", 0, False)
+                _, aside, article, holder = open_tags[-1] if open_tags else ("", 0, False, 0)
                 opens = tag in ("article", "main") and not article
                 if opens and aside == 1:
                     aside = 0  # the name was that of a wrapper around the article
                 aside = max(aside, _set_aside(tag, match["attributes"], article))
-                open_tags.append((tag, aside, article or opens))
-        elif any(tag == name for name, _, _ in reversed(open_tags)):
+                open_tags.append((tag, aside, article or opens, holder if tag in _PIECES or tag == "span" else match.end()))
+        elif any(tag == name for name, *_ in reversed(open_tags)):
             while open_tags.pop()[0] != tag:
                 pass
     add(page[at:])
@@ -169,6 +173,8 @@ def _set_aside(tag: str, attributes: str, in_article: bool) -> int:
     for match in _NAMES.finditer(attributes):
         if match[1].lower() == "hidden":
             return 2
+        if in_article and match[1].lower() == "id" and (tag == "section" or tag in _PIECES):
+            continue  # an anchor, named after what its text is about
         words = [word.lower() for word in _NAME_WORDS.findall(match[2] or match[3] or match[4] or "")]
         for before, word in zip(["", *words], words):
             if (word in _SIDE_NAMES or word in _HEAD_NAMES and not in_article) and before not in _NEGATIONS:
@@ -200,20 +206,30 @@ def default_tree() -> tuple | bool:
     return train_tree(table[:, :-1], table[:, -1] > 0)
 
 
+def _is_text(found: list[Block], i: int, elsewhere: int) -> bool:
+    """What the tree says of one block and its neighbours."""
+    block = found[i]
+    around = [found[j] if 0 <= j < len(found) and found[j].aside == block.aside else None for j in (i - 1, i + 1)]
+    sizes = [size for one in (block, *around) for size in ((one.words, one.links) if one else (0, 0.0))]
+    features, node = (block.aside, 1 if block.article else elsewhere, *sizes), default_tree()
+    while isinstance(node, tuple):
+        feature, cut, below, above = node
+        node = below if features[feature] < cut else above
+    return node
+
+
 def main_text(page: str | None) -> str:
-    """The main text blocks of a page, one a line; empty if it has none."""
-    found, kept = blocks_of(page), []
+    """The main text blocks of a page, one a line; empty if it has none.
+
+    Where the tree finds text, the other blocks of the same element belong to it, however short, unless they are
+    mostly links or set aside.
+    """
+    found = blocks_of(page)
     elsewhere = -1 if any(block.article and not block.aside for block in found) else 0
-    for i, block in enumerate(found):
-        around = [found[j] if 0 <= j < len(found) and found[j].aside == block.aside else None for j in (i - 1, i + 1)]
-        sizes = [size for one in (block, *around) for size in ((one.words, one.links) if one else (0, 0.0))]
-        features, node = (block.aside, 1 if block.article else elsewhere, *sizes), default_tree()
-        while isinstance(node, tuple):
-            feature, cut, below, above = node
-            node = below if features[feature] < cut else above
-        if node:
-            kept.append(block.text)
-    return "\n".join(kept)
+    chosen = [_is_text(found, i, elsewhere) for i in range(len(found))]
+    holders = {block.holder for block, text in zip(found, chosen) if text and not block.aside}
+    return "\n".join(block.text for block, text in zip(found, chosen)
+                     if text or block.holder in holders and not block.aside and block.links < 0.5)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

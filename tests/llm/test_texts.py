@@ -126,9 +126,24 @@ def test_main_text_goes_by_length_and_neighbours_not_by_names_alone(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<div id=content><h1>Opening hours</h1><p>We open at nine.</p><p>We close at five.</p></div>",
+     "Opening hours\nWe open at nine.\nWe close at five."),
+    (f"<body>{LONG}<p>Yes.</p><p>No.</p><p>Why not?</p>{LONG}</body>", f"{LONG_TEXT}\nYes.\nNo.\nWhy not?\n{LONG_TEXT}"),
+    ("<main><section id='search-algorithms'><h2>Searching</h2><p>Halve the list.</p></section></main>",
+     "Searching\nHalve the list."),
+    (f"<div>{'We use cookies to make this site better for you and ask you to agree to this before you go on.'}</div>"
+     f"<main><h1>Title</h1>{LONG}</main>", f"Title\n{LONG_TEXT}"),
+    (f"<nav><a href=/>Home</a></nav><p>Short.</p><p><a href=a>Read more of this</a></p>{LONG}", f"Short.\n{LONG_TEXT}"),
+])
+def test_short_blocks_go_with_the_text_around_them(page, text):
+    assert html_text.main_text(page) == text
+
+
 def test_extract_text_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, "<main>x</main>", "old"), (2, None, None)], "page_id long, html string, text string")
     assert [(r.page_id, r.text) for r in html_text.extract_text(pages).collect()] == [(1, "x"), (2, "")]
+    assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
 def test_tokens_equal_the_tokenizers_library(spark):
