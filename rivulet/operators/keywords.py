@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.windows import top_k
+from rivulet.session import stored
 
 
 def keywords(docs: DataFrame, k: int = 10) -> DataFrame:
     """``doc_id, rank, word, tf, score``: each document's ``k`` words with the highest tf-idf.
 
     Words are split at white space and otherwise kept as written. Ties go to the smaller word.
+
+    The counts are written once. They are then joined as stored tables, so that adaptive execution can split
+    the rows of a very common word.
     """
     words = docs.select("doc_id", F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).where("word != ''")
-    counts = words.groupBy("doc_id", "word").agg(F.count("*").alias("tf"))
-    spread = counts.groupBy("word").agg(F.count("*").alias("df"))
-    total = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).agg(F.count("*")).scalar()
-    scored = counts.join(spread, "word").withColumn("score", F.round(F.col("tf") * F.log(total / F.col("df")), 6))
+    counts = stored(words.groupBy("doc_id", "word").agg(F.count("*").alias("tf")), "document-words")
+    spread = stored(counts.groupBy("word").agg(F.count("*").alias("df")), "word-spread")
+    total = counts.agg(F.count_distinct("doc_id")).first()[0]
+    scored = counts.join(spread, "word").withColumn("score", F.round(F.col("tf") * F.log(F.lit(total) / F.col("df")), 6))
     return top_k(scored, ["doc_id"], [F.desc("score"), F.asc("word")], k).select(
         "doc_id", F.col("rank").cast("int"), "word", "tf", "score")

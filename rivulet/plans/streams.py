@@ -74,10 +74,14 @@ SELECT 'sensor' AS label, seq, sensor_id, emitted_ms, delta FROM sensor_deltas
 
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+#: Files in a micro-batch where Python holds all of a key's rows of the batch at once.
+KEYED_BATCH_FILES = 8
+
+
+def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """The stored table as a file stream, with the package available to Python workers."""
     ship_package(spark)
-    return _stream_table(spark, base_dir, name)
+    return _stream_table(spark, base_dir, name, max_files)
 
 
 def _run(spark: SparkSession, name: str, stream: DataFrame, partition_by=()) -> DataFrame:
@@ -130,13 +134,13 @@ def temperature_jump_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 def running_max_keyed_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """The running maximum with Python keyed state (one accumulator per sensor in the state
     store) instead of the carry table; the same rows."""
-    lines = stream_table(spark, base_dir, "sensor_lines")
+    lines = stream_table(spark, base_dir, "sensor_lines", KEYED_BATCH_FILES)
     return _run(spark, "running_max_keyed_state", jobs.running_max_readings(lines, True))
 
 
 def running_word_count_keyed_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """The running word count with Python keyed state; the same rows as the carry form."""
-    lines = stream_table(spark, base_dir, "word_lines")
+    lines = stream_table(spark, base_dir, "word_lines", KEYED_BATCH_FILES)
     return _run(spark, "running_word_count_keyed_state", jobs.running_word_counts(lines))
 
 
@@ -267,7 +271,7 @@ def stream_rolling_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
     from rivulet.plans.custom import max_keep_latest
     from rivulet.streaming.keyed_state import ordered_fold
 
-    rd = reading_ops.readings(stream_table(spark, base_dir, "sensor_lines"))
+    rd = reading_ops.readings(stream_table(spark, base_dir, "sensor_lines", KEYED_BATCH_FILES))
     folded = ordered_fold(rd, "id", ["seq"], max_keep_latest,
                           "seq bigint, id string, timestamp bigint, temperature double")
     return _run(spark, "stream_rolling_reduce", folded)

@@ -3,7 +3,7 @@
 ``TableReplaySource`` replays a stored Parquet table as a stream in the order of an
 integral column (for example the ``seq`` of generator output). Its offsets are positions
 of that column, so a restarted query resumes after the last committed micro-batch; each
-micro-batch's range is cut into partitions that executors read in parallel, each in
+micro-batch's range is cut into partitions of bounded size that executors read in parallel, each in
 order. Register it once per session:
 
     register_replay_source(spark)
@@ -61,7 +61,8 @@ class RangePartition(InputPartition):
 
 class TableReplaySource(DataSource):
     """Options: ``path`` (Parquet file or folder), ``orderColumn`` (default ``seq``),
-    ``numPartitions`` (ranges read in parallel per micro-batch, default 4)."""
+    ``numPartitions`` (the fewest ranges read in parallel per micro-batch, default 4) and ``rowsPerPartition``
+    (the most positions in a range, default 1,000,000), so a range's size doesn't grow with the table."""
 
     @classmethod
     def name(cls) -> str:
@@ -79,6 +80,7 @@ class TableReplayReader(DataSourceStreamReader):
         self.path = options["path"]
         self.order = options.get("orderColumn", "seq")
         self.num_partitions = max(1, int(options.get("numPartitions", 4)))
+        self.most_rows = max(1, int(options.get("rowsPerPartition", 1_000_000)))
         self.columns = [f.name for f in schema.fields]
 
     def _bounds(self):
@@ -113,7 +115,7 @@ class TableReplayReader(DataSourceStreamReader):
         low, high = int(start["position"]), int(end["position"])
         if high <= low:
             return []
-        step = -(-(high - low) // self.num_partitions)
+        step = min(-(-(high - low) // self.num_partitions), self.most_rows)
         return [RangePartition(lo, min(lo + step, high)) for lo in range(low, high, step)]
 
     def read(self, partition):

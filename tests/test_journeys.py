@@ -1,8 +1,9 @@
+import datetime as dt
 import os
 
 import pytest
 
-from rivulet.operators import journeys
+from rivulet.operators import journeys, keywords, outages
 from rivulet.plans import journeys as plans
 from tests.conftest import assert_matches_sql, rows_of
 
@@ -36,3 +37,35 @@ def test_breach_counts_failures_since_the_last_success(spark):
     df = spark.createDataFrame([(u, None, s, t) for u, s, t in rows],
                                "user_id long, ip string, status string, ts long")
     assert rows_of(journeys.breaches(df)) == [(1, 3, 1, 3)]
+
+
+def test_last_click_counts_for_a_day_and_ties_go_to_the_smaller_ad(spark):
+    bought = [(1, 7, "buy", 100_000), (1, 7, "buy", 100_000), (1, 8, "Buy ", 186_400), (2, 7, "buy", 5), (1, 9, "pv", 5)]
+    clicks = [(1, 30, 13_600), (1, 20, 100_000), (1, 21, 100_000), (1, 40, 100_001), (2, 50, 6)]
+    found = journeys.last_click_before_purchase(
+        spark.createDataFrame(bought, "user_id long, item_id long, behavior string, ts long"),
+        spark.createDataFrame(clicks, "user_id long, ad_id long, ts long"))
+    assert sorted(rows_of(found), key=str) == [
+        (1, 7, 100_000, 20, 100_000), (1, 8, 186_400, 40, 100_001), (2, 7, 5, None, None)]
+
+
+def test_funnel_follows_the_order_of_actions(spark):
+    rows = [(1, 5, "pv", 1), (1, 5, "cart", 2), (1, 5, "buy", 3), (2, 5, "pv", 1), (2, 5, "buy", 2), (2, 5, "cart", 3),
+            (3, 5, "cart", 1), (3, 5, "pv", 2), (4, 5, "cart", 1), (4, 6, "PV", 1)]
+    found = journeys.category_funnel(spark.createDataFrame(rows, "user_id long, category_id long, behavior string, ts long"))
+    assert sorted(rows_of(found)) == [(5, 3, 2, 1), (6, 1, 0, 0)]
+
+
+def test_keywords_of_two_documents(spark):
+    docs = spark.createDataFrame([(1, "the cat the mat"), (2, "the  dog"), (3, None), (4, " ")], "doc_id long, text string")
+    assert sorted(rows_of(keywords.keywords(docs, 2))) == [
+        (1, 1, "cat", 1, 0.693147), (1, 2, "mat", 1, 0.693147), (2, 1, "dog", 1, 0.693147), (2, 2, "the", 1, 0.0)]
+
+
+def test_silences_between_after_and_without_readings(spark):
+    at = lambda seconds: dt.datetime(2026, 3, 2) + dt.timedelta(seconds=seconds)
+    readings = spark.createDataFrame([("a", at(0)), ("a", at(3600)), ("a", at(7201)), ("b", at(9000))], "id string, arrived_at timestamp")
+    lines = spark.createDataFrame([(at(10_801),)], "arrived_at timestamp")
+    sensors = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", "y")], "sensor_id string, site string")
+    assert sorted(rows_of(outages.silences(readings, lines, sensors)), key=str) == [
+        ("a", "x", at(3600), at(7201)), ("c", "y", None, None)]

@@ -297,3 +297,16 @@ def test_kafka_stream_ingest_resumes_without_repeats(spark, sf_mid, scratch):
     assert_same_bag(rows_of(spark.read.parquet(raw)), rows_of(plans.kafka_raw_ingest(spark, sf_mid)))
     assert_same_bag(rows_of(spark.read.parquet(good)), rows_of(plans.kafka_sensor_ingest(spark, sf_mid)))
     assert_same_bag(rows_of(spark.read.parquet(bad)), rows_of(plans.kafka_sensor_rejects(spark, sf_mid)))
+
+
+def test_replayed_ranges_stay_small_however_long_the_table():
+    from pyspark.sql.types import StructType
+
+    from rivulet.sources.custom import TableReplayReader
+
+    reader = TableReplayReader({"path": "unused", "numPartitions": "4", "rowsPerPartition": "100"}, StructType())
+    for positions in (0, 1, 399, 12_345):
+        ranges = reader.partitions({"position": 7}, {"position": 7 + positions})
+        covered = [i for part in ranges for i in range(part.low, part.high)]
+        assert covered == list(range(7, 7 + positions))
+        assert all(part.high - part.low <= 100 for part in ranges)
