@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rivulet.session import work_dir
+from rivulet.session import stored
+
+__all__ = ["SPACES", "WORD", "held_out", "one_space", "stored"]
 
 #: White space between words: the space and the ASCII controls from tab to carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -13,17 +15,6 @@ SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
-
-    Cuts the lineage: a lost executor costs the tasks that read the table, not the ones that
-    made it, and values such as row numbers stay what they were when written.
-    """
-    path = work_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def one_space(text: Column) -> Column:
     """Text with each run of white space as one space; null counts as empty."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACES, " ")
