@@ -17,6 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.session import delete_folder
+
 VERSION_PREFIX = "version="
 
 
@@ -91,18 +93,13 @@ def merge_batch(spark: SparkSession, table_dir: str, schemas: dict[str, str], ba
     own.append((target, [_part_dir(table_dir, name, target) for name in schemas]))
     while own and previous is not None and own[0][0] < previous:
         for folder in own.pop(0)[1]:
-            _delete_folder(spark, folder)
+            delete_folder(spark, folder)
 
 
 #: Versions that this process wrote and has not deleted: table folder -> (version, its folders).
 _WRITTEN: dict[str, list[tuple[int, list[str]]]] = {}
 
 
-def _delete_folder(spark: SparkSession, folder: str) -> None:
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def read_part(spark: SparkSession, table_dir: str, name: str, schema: str) -> DataFrame:
     """The newest committed version of one part of a versioned table."""
     return _read_part(spark, table_dir, name, schema, current_version(spark, table_dir))
