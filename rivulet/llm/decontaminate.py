@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.common import stored
+from rivulet.session import delete_folder, work_dir
 
 _WORD = re.compile(r"\w+")
 #: What separates an item's answer from its question: the last of these that has words behind it.
@@ -167,19 +168,19 @@ class ItemIndex:
                 len(set(answer).intersection(passage)) / len(set(answer)) if answer else 1.0)
 
 
-def item_indexes(items: DataFrame, slice_bytes: int = 4 << 20, **settings) -> list[ItemIndex]:
+def item_indexes(items: DataFrame, slice_bytes: int = 4 << 20, **settings) -> Iterator[ItemIndex]:
     """Indexes of ``items`` (``item_id``, ``text``), each over at most about ``slice_bytes`` of text.
 
-    One slice at a time passes through the driver, and each index is sent to the tasks, so that
-    none grows with the number of items. All slices score by the figures of the whole table. An
-    empty table gives no index.
+    Each index is built when it is asked for, from its own slice, so that what the driver holds does
+    not grow with the number of items. All slices score by the figures of the whole table. An empty
+    table gives one index that finds nothing.
     """
     items = items.where("text is not null").select("item_id", "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = int(total // slice_bytes) + 1
     if slices == 1:
-        rows = [tuple(row) for row in items.collect()]
-        return [ItemIndex(sorted(rows, key=str), **settings)] if rows else []
+        yield ItemIndex(sorted(map(tuple, items.collect()), key=str), **settings)
+        return
 
     @F.pandas_udf("array<string>")
     def words(texts: pd.Series) -> pd.Series:
@@ -192,42 +193,57 @@ def item_indexes(items: DataFrame, slice_bytes: int = 4 << 20, **settings) -> li
     held = split.select("part", F.explode(F.array_distinct("words")).alias("term")).groupBy("part", "term").count()
     spread = stored(held.join(held.groupBy("term").agg(F.sum("count").alias("items")), "term")
                     .select("part", "term", "items"), "benchmark-terms")
-    found = []
     for i in range(slices):
-        rows = [tuple(row) for row in split.where(F.col("part") == i).select("item_id", "text").collect()]
-        if rows:
-            terms = dict(map(tuple, spread.where(F.col("part") == i).select("term", "items").collect()))
-            whole = Collection(count, mean, longest, terms)
-            found.append(ItemIndex(sorted(rows, key=str), collection=whole, **settings))
-    return found
+        rows = map(tuple, split.where(F.col("part") == i).select("item_id", "text").collect())
+        terms = dict(map(tuple, spread.where(F.col("part") == i).select("term", "items").collect()))
+        yield ItemIndex(sorted(rows, key=str), collection=Collection(count, mean or 0.0, longest or 0, terms), **settings)
 
 
-def leaks(text: Column, indexes: list[ItemIndex]) -> Column:
-    """The test items found in a text: an array of ``item_id, score, question, answer``.
+def leaks(text: Column, index: ItemIndex) -> Column:
+    """The test items of one index found in a text: an array of ``item_id, score, question, answer``.
 
     Empty if there are none, and for null and empty texts. Words are compared in lower case and
     without punctuation. An item that occurs more than once is listed with its best passage.
     """
-    kind = "array<struct<item_id: bigint, score: double, question: double, answer: double>>"
-    if not indexes:
-        return F.array().cast(kind)
+    shared = SparkSession.active().sparkContext.broadcast(index)
 
-    def search(index: ItemIndex) -> Column:
-        shared = SparkSession.active().sparkContext.broadcast(index)
+    @F.pandas_udf("array<struct<item_id: bigint, score: double, question: double, answer: double>>")
+    def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        names = ("item_id", "score", "question", "answer")
+        for texts in batches:
+            yield pd.Series([[dict(zip(names, hit)) for hit in shared.value.search(text)] for text in texts],
+                            dtype=object)
 
-        @F.pandas_udf(kind)
-        def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            names = ("item_id", "score", "question", "answer")
-            for texts in batches:
-                yield pd.Series([[dict(zip(names, hit)) for hit in shared.value.search(text)] for text in texts],
-                                dtype=object)
+    return found(text)
 
-        return found(text)
 
-    return F.concat(*map(search, indexes))
+def find_leaks(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
+    """A row ``doc_id, item_id, score, question, answer`` for each test item in each document.
 
+    The documents are read once for each slice of the items, so that a worker holds one index.
+    """
+    path = work_dir(docs.sparkSession, "leaks")
+    for index in item_indexes(items, **settings):
+        found = (docs.select("doc_id", F.explode(leaks(F.col("text"), index)).alias("leak"))
+                 .select("doc_id", "leak.*"))
+        found.write.mode("append").parquet(path)
+    return docs.sparkSession.read.schema(found.schema).parquet(path)
 
-def find_leaks(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
-    """A row ``doc_id, item_id, score, question, answer`` for each test item in each document."""
-    found = docs.select("doc_id", F.explode(leaks(F.col("text"), item_indexes(items, **settings))).alias("leak"))
-    return found.select("doc_id", "leak.*")
+
+def drop_leaks(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` holds none of the test items, with all their columns.
+
+    Null and empty texts stay, and so does each of several equal rows. Between two slices of the items
+    the rows left are stored, so that a worker holds one index.
+    """
+    spark, before = docs.sparkSession, None
+    for number, index in enumerate(item_indexes(items, **settings)):
+        if number:
+            path = work_dir(spark, "clean-documents")
+            docs.write.parquet(path)
+            docs = spark.read.schema(docs.schema).parquet(path)
+            if before:
+                delete_folder(spark, before)
+            before = path
+        docs = docs.where(F.size(leaks(F.col("text"), index)) == 0)
+    return docs

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import math
 import os
 import pickle
 import random
 import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -183,9 +185,9 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     bench = spark.createDataFrame(items, "item_id long, text string")
     expected = {(100 + i, i) for i in range(30)} | {(None, 3)}
     assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, bench).collect()} == expected
-    slices = decontaminate.item_indexes(bench, slice_bytes=1000)
-    found = docs.select("doc_id", F.explode(decontaminate.leaks(F.col("text"), slices)).alias("leak"))
-    assert len(slices) > 1 and {(r.doc_id, r.leak.item_id) for r in found.collect()} == expected
+    assert len(list(decontaminate.item_indexes(bench, slice_bytes=1000))) > 1
+    found = decontaminate.find_leaks(docs, bench, slice_bytes=1000)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
     assert decontaminate.find_leaks(docs, bench.limit(0)).count() == 0
 
 
@@ -199,14 +201,61 @@ def test_leaks_do_not_depend_on_how_the_items_are_sliced(spark):
     docs, bench = spark.createDataFrame(texts, SCHEMA), spark.createDataFrame(items, "item_id long, text string")
     found = []
     for size in (1000, 1 << 20):
-        indexes = decontaminate.item_indexes(bench, slice_bytes=size, overlap=0.0)
-        hits = docs.select("doc_id", F.explode(decontaminate.leaks(F.col("text"), indexes)).alias("leak")).collect()
-        found.append({(r.doc_id, r.leak.item_id): pytest.approx(r.leak.score, abs=1e-5) for r in hits})
+        hits = decontaminate.find_leaks(docs, bench, slice_bytes=size, overlap=0.0).collect()
+        found.append({(r.doc_id, r.item_id): pytest.approx(r.score, abs=1e-5) for r in hits})
     assert len(found[0]) >= 20
     assert found[0].keys() == found[1].keys()
     assert all(found[0][pair] == found[1][pair].expected for pair in found[0])
 
 
+@pytest.mark.parametrize("slice_bytes", [1000, 1 << 20])
+def test_dropping_leaks_keeps_all_other_rows_whole(spark, slice_bytes):
+    items = [(i, f"{prose(900 + i, 25, 300)}?\n{prose(950 + i, 3, 300)}") for i in range(20)]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    clean = [(1, prose(1, 90), "a"), (1, prose(1, 90), "a"), (None, prose(2, 500), None), (3, None, "b"), (4, "", "c")]
+    leaked = [(9 + i, f"{prose(i, 70)} {text}", "d") for i, text in items]
+    docs = spark.createDataFrame(clean + leaked, "doc_id long, text string, item_id string")
+    left = decontaminate.drop_leaks(docs, bench, slice_bytes=slice_bytes)
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(map(str, clean))
+    assert decontaminate.drop_leaks(docs.limit(0), bench, slice_bytes=slice_bytes).count() == 0
+    assert decontaminate.drop_leaks(docs, bench.limit(0)).count() == docs.count()
+
+
+def test_leaks_equal_scoring_every_item_in_every_passage():
+    items = [(i, f"{prose(900 + i, 12 + 3 * i, 60)}? {prose(950 + i, 1 + i % 4, 60)}") for i in range(25)]
+    split = {i: [part.split() for part in text.split("? ")] for i, text in items}
+    spread = Counter(word for question, answer in split.values() for word in {*question, *answer})
+    mean = sum(len(q) + len(a) for q, a in split.values()) / len(items)
+    stride = max(64, *(len(q) + len(a) for q, a in split.values()))
+
+    def weights(words):
+        norm = 1.2 * (0.25 + 0.75 * len(words) / mean)
+        own = {word: math.log1p((len(items) - spread[word] + 0.5) / (spread[word] + 0.5)) * tf * 2.2 / (tf + norm)
+               for word, tf in Counter(words).items()}
+        return {word: weight / sum(own.values()) for word, weight in own.items()}
+
+    def grams(words):
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+
+    index, hits, misses = decontaminate.ItemIndex(items), 0, 0
+    for seed in range(150):
+        rng = random.Random(seed)
+        words = [word for word in items[seed % 25][1].replace("?", "").split() if rng.random() > seed % 6 / 30]
+        text = prose(seed, rng.randrange(400), 60).split() + words + prose(seed + 500, rng.randrange(200), 60).split()
+        expected = {}
+        for start in range(0, max(1, len(text) - stride), stride):
+            passage = text[start:start + 2 * stride]
+            for i, (question, answer) in split.items():
+                score = sum(weight for word, weight in weights(question + answer).items() if word in passage)
+                overlaps = (len(grams(question) & grams(passage)) / len(grams(question)),
+                            len({*answer} & {*passage}) / len({*answer}))
+                if score >= 0.5 and min(overlaps) >= 0.8:
+                    expected[i] = max(expected.get(i, ()), (score, *overlaps))
+        assert [(hit[0], pytest.approx(hit[1:], abs=1e-5)) for hit in index.search(" ".join(text))] == sorted(expected.items())
+        hits, misses = hits + bool(expected), misses + (not expected)
+    assert hits > 20 and misses > 20
+
+
 def test_the_leak_index_follows_the_text_of_the_items():
     items = [(i, " ".join(f"w{i}x{j}" for j in range(20))) for i in range(1000)]
     index = decontaminate.ItemIndex(items)
