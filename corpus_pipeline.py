@@ -41,8 +41,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     ship_package(spark)
-    indexes = decontaminate.item_indexes(read_table(spark, base_dir, "benchmark"))
-    return docs.where(F.size(decontaminate.leaks(F.col("text"), indexes)) == 0)
+    return decontaminate.drop_leaks(docs, read_table(spark, base_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
