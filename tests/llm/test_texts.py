@@ -7,6 +7,7 @@ import math
 import os
 import pickle
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -270,3 +271,27 @@ def test_pipeline_keeps_one_clean_document_of_each_kind(spark, sf_small):
     assert 0 < tokens.count() == left.count() < docs.count()
     assert left.select("text").distinct().count() == left.count()
     assert decontaminate.find_leaks(left, spark.read.parquet(f"{sf_small}/benchmark.parquet")).count() == 0
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_stages_take_odd_rows_and_empty_tables(spark, sf_small, name, stage):
+    rows = [(doc_id, None if i % 3 else "en", "", text, i) for i, (doc_id, text) in enumerate(odd_documents())]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, source string, text string, score int")
+    item = spark.read.parquet(f"{sf_small}/benchmark.parquet").where("text is not null").first().text
+    leaked = (900, "en", "made", f"{prose(5, 80)} {item} {prose(6, 80)}", -1)
+    docs = docs.unionByName(spark.createDataFrame([leaked], docs.schema))
+    rows.append(leaked)
+    columns = ("doc_id", "lang", "source") if name == "tokens" else ("doc_id", "lang", "source", "text")
+    found = [tuple(row[column] for column in columns) for row in stage(spark, docs, sf_small).collect()]
+    given = Counter(row[:len(columns)] for row in rows)
+    assert not Counter(found) - given
+    texts = Counter(re.sub(r"[\x20\x09-\x0D]+", " ", row[-1] or "") for row in found)
+    if name == "exact copies":
+        assert texts == Counter({re.sub(r"[\x20\x09-\x0D]+", " ", row[3] or "") for row in rows})
+    elif name == "near copies":
+        assert max(count for text, count in texts.items() if text.strip()) == 1
+    elif name == "benchmark leaks":
+        assert given - Counter(found) == Counter([leaked[:4]])
+    elif name == "tokens":
+        assert Counter(found) == given
+    assert stage(spark, docs.limit(0), sf_small).count() == 0
