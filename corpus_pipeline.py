@@ -2,6 +2,8 @@
 
 ``STAGES`` names the steps in order. Each takes ``(spark, docs, base_dir)`` and returns the
 documents it keeps, which are written and read again before the next step. The last returns tokens.
+
+Null texts count as empty, and ids may be null or repeat. An empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -39,7 +41,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item; null and empty texts hold none."""
     ship_package(spark)
     return decontaminate.drop_leaks(docs, read_table(spark, base_dir, "benchmark"))
 
