@@ -130,9 +130,7 @@ def chunked_running(df: DataFrame, keys: Sequence[str], order: Sequence[str], ch
     w = _frame(Window.partitionBy(*part).orderBy(*order), frame)
     local = d
     for name, (kind, _) in aggs.items():
-        if kind == "count" and frame == ROWS_UPTO:
-            expr = F.row_number().over(Window.partitionBy(*part).orderBy(*order)).cast("bigint")
-        elif kind == "first":
+        if kind == "first":
             expr = _running(kind, f"_v_{name}").over(
                 Window.partitionBy(*part).orderBy(*order)
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
