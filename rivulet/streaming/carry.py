@@ -6,9 +6,9 @@ batch. In ``foreachBatch``:
 
 1. the batch's in-batch running values come from the chunked prefix scan, so a hot key is
    split over many tasks and everything stays in the JVM;
-2. each row is joined with its key's carry, read from a per-key table of one row per key;
-3. the rows go to ``<out_dir>/batch_id=<n>`` and the carry table gets a new version with
-   the batch's totals merged in.
+2. each row is joined with its key's carry, folded from the totals of earlier batches;
+3. the rows go to ``<out_dir>/batch_id=<n>`` and the batch's totals, one row per key that it
+   holds, are added to the carry table.
 
 Both writes are keyed by the batch id: a replayed batch reads the carry version before it
 and overwrites its own output, so every row is written once.
@@ -56,8 +56,19 @@ def _combine(kind: str, before: Column, now: Column) -> Column:
     raise ValueError(kind)
 
 
+def _fold(kind: str, name: str) -> Column:
+    """One key's totals of several batches (in the order of ``_at``) as one."""
+    value = F.col(name)
+    if kind in ("count", "sum"):
+        return F.sum(value)
+    if kind == "max":
+        return F.max(value)
+    at = F.when(value.isNotNull(), F.col("_at"))
+    return F.min_by(value, at) if kind == "first" else F.max_by(value, at)
+
+
 def carry_schema(batch: DataFrame, keys: Sequence[str], aggs: dict[str, tuple[str, Column]]) -> str:
-    """DDL of the carry table: the keys and one accumulator per aggregate."""
+    """DDL of the carry table: the keys, one accumulator per aggregate, and the latest batch in them."""
     fields = [f"{k} {batch.schema[k].dataType.simpleString()}" for k in keys]
     for name, (kind, value) in aggs.items():
         if kind == "count":
@@ -65,7 +76,7 @@ def carry_schema(batch: DataFrame, keys: Sequence[str], aggs: dict[str, tuple[st
         else:
             dtype = batch.select(value.alias("v")).schema["v"].dataType.simpleString()
         fields.append(f"{name} {dtype}")
-    return ", ".join(fields)
+    return ", ".join([*fields, "_at bigint"])
 
 
 def running_batch(spark: SparkSession, batch: DataFrame, batch_id: int, keys: Sequence[str],
@@ -81,27 +92,31 @@ def running_batch(spark: SparkSession, batch: DataFrame, batch_id: int, keys: Se
     schema = carry_schema(batch, keys, aggs)
     local = chunked_running(batch, keys, order, chunk, aggs, frame)
     totals = batch.groupBy(*keys).agg(
-        *[_total(kind, value, F.struct(*order)).alias(name) for name, (kind, value) in aggs.items()])
+        *[_total(kind, value, F.struct(*order)).alias(name) for name, (kind, value) in aggs.items()],
+        F.lit(batch_id).cast("bigint").alias("_at"))
+
+    def condense(carried: DataFrame) -> DataFrame:
+        return carried.groupBy(*keys).agg(*[_fold(kind, name).alias(name) for name, (kind, _) in aggs.items()],
+                                          F.max("_at").alias("_at"))
 
     def merge(current: dict[str, DataFrame]) -> dict[str, DataFrame]:
         # Keys are matched as one struct, so keys with null fields find their carry too.
-        before = current["carry"].withColumn("_key", F.struct(*keys))
-        prior = before.select("_key", *[F.col(n).alias(f"_b_{n}") for n in aggs])
-        rows = local.withColumn("_key", F.struct(*keys)).join(prior, "_key", "left")
+        key = F.struct(*keys)
+        here = batch.select(key.alias("_key")).distinct()
+        before = condense(current["carry"].withColumn("_key", key).join(here, "_key", "left_semi"))
+        prior = before.select(key.alias("_key"), *[F.col(n).alias(f"_b_{n}") for n in aggs])
+        rows = local.withColumn("_key", key).join(prior, "_key", "left")
         for name, (kind, _) in aggs.items():
             rows = rows.withColumn(name, _combine(kind, F.col(f"_b_{name}"), F.col(name)))
         if keep is not None:
             rows = rows.filter(keep)
         rows.select(*output).write.mode("overwrite").parquet(
             os.path.join(out_dir, f"{BATCH_PREFIX}{batch_id}"))
-        now = totals.withColumn("_key", F.struct(*keys))
-        merged = before.alias("b").join(now.alias("t"), "_key", "full_outer").select(
-            *[F.coalesce(F.col(f"b.{k}"), F.col(f"t.{k}")).alias(k) for k in keys],
-            *[_combine(kind, F.col(f"b.{n}"), F.col(f"t.{n}")).alias(n)
-              for n, (kind, _) in aggs.items()])
-        return {"carry": retain(merged) if retain is not None else merged}
-
-    merge_batch(spark, carry_dir, {"carry": schema}, batch_id, merge)
+        return {"carry": totals if retain is None else retain(condense(current["carry"].unionByName(totals)))}
+
+    # Keys can only expire where the whole table is written.
+    merge_batch(spark, carry_dir, {"carry": schema}, batch_id, merge,
+                {"carry": condense} if retain is None else None)
 
 
 def run_running(spark: SparkSession, stream: DataFrame, keys: Sequence[str], order: Sequence[str],

@@ -73,23 +73,23 @@ def upsert_latest_readings(spark: SparkSession, lines: DataFrame, table_dir: str
                            checkpoint_dir: str, timeout_s: float | None = None) -> None:
     """Keep ``table_dir`` holding each sensor's latest-arrived reading (largest seq).
 
-    Every micro-batch is reduced to one row per id, unioned with the current table, and
-    reduced again; a row is never replaced by an earlier-arrived one.
+    Every micro-batch adds one row per id that it holds; a row is never replaced by an
+    earlier-arrived one.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = sensors.latest_per_key(reading_ops.readings(batch))
-
-        def merge(current):
-            both = current["latest"].unionByName(latest)
-            return {"latest": sensors.latest_per_key(both)}
-
-        merge_batch(spark, table_dir, {"latest": LATEST_READING_SCHEMA}, batch_id, merge)
+        merge_batch(spark, table_dir, {"latest": LATEST_READING_SCHEMA}, batch_id,
+                    lambda current: {"latest": latest}, {"latest": sensors.latest_per_key})
 
     run_for_each_batch(lines, handle, checkpoint_dir, timeout_s)
 
 
 def read_latest_readings(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_part(spark, table_dir, "latest", LATEST_READING_SCHEMA)
+    return sensors.latest_per_key(read_part(spark, table_dir, "latest", LATEST_READING_SCHEMA))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("word").agg(F.sum("cnt").alias("cnt"))
 
 
 def upsert_word_totals(spark: SparkSession, lines: DataFrame, table_dir: str,
@@ -97,27 +97,22 @@ def upsert_word_totals(spark: SparkSession, lines: DataFrame, table_dir: str,
     """Merge word counts of newly arrived files into a totals table.
 
     ``lines`` has ``file_path`` and ``value``. Files already recorded in the table's list of
-    merged files are skipped, so merging a file again changes nothing; the totals and the
-    list are written together as one version.
+    merged files are skipped, so merging a file again changes nothing; the new counts and the
+    new files are written together as one version.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         def merge(current):
-            done = current["files"]
-            fresh = batch.select("file_path", "value").join(done, "file_path", "left_anti")
-            counts = words.word_count(fresh)
-            totals = (current["totals"].unionByName(counts).groupBy("word")
-                      .agg(F.sum("cnt").cast("bigint").alias("cnt")))
-            files = done.unionByName(fresh.select("file_path").distinct())
-            return {"totals": totals, "files": files}
+            fresh = batch.select("file_path", "value").join(current["files"], "file_path", "left_anti")
+            return {"totals": words.word_count(fresh), "files": fresh.select("file_path").distinct()}
 
         merge_batch(spark, table_dir, {"totals": WORD_TOTALS_SCHEMA, "files": MERGED_FILES_SCHEMA},
-                    batch_id, merge)
+                    batch_id, merge, {"totals": _summed, "files": DataFrame.distinct})
 
     run_for_each_batch(lines, handle, checkpoint_dir, timeout_s)
 
 
 def read_word_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_part(spark, table_dir, "totals", WORD_TOTALS_SCHEMA)
+    return _summed(read_part(spark, table_dir, "totals", WORD_TOTALS_SCHEMA))
 
 
 def fan_out_lines(lines: DataFrame, out_dir: str, checkpoint_dir: str,

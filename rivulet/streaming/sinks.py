@@ -3,8 +3,8 @@ into tables.
 
 The Parquet file sink commits each micro-batch in its ``_spark_metadata`` log, so readers
 of the sink folder see every row once even after a failure and restart. Upserts run in
-``foreachBatch``: each micro-batch writes a complete new version of the table into a
-folder named by its batch id, so replaying a batch after a crash rewrites the same
+``foreachBatch``: each micro-batch writes a new version of the table, or only its changes, into
+a folder named by its batch id, so replaying a batch after a crash rewrites the same
 version instead of applying it twice.
 """
 
@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from rivulet.session import delete_folder
 
 VERSION_PREFIX = "version="
+#: A version is read together with all from ``since`` on.
+_LOG_SCHEMA = "version bigint, since bigint"
+#: Versions with changes that are read together before all rows are written anew.
+MOST_CHANGES = 16
 
 
 def run_to_files(stream: DataFrame, path: str, checkpoint: str,
@@ -55,43 +59,56 @@ def _log_dir(table_dir: str) -> str:
     return os.path.join(table_dir, "_log")
 
 
-def latest_version(spark: SparkSession, table_dir: str, below: int | None = None) -> int | None:
-    """The newest version in the table's commit log (optionally below ``below``)."""
+def _versions(spark: SparkSession, table_dir: str, below: int | None = None) -> list[int]:
+    """The versions that are read together as the newest table (optionally below ``below``), in order."""
     try:
-        log = spark.read.parquet(_log_dir(table_dir))
+        log = spark.read.schema(_LOG_SCHEMA).parquet(_log_dir(table_dir))
     except AnalysisException:
-        return None
+        return []
     if below is not None:
         log = log.filter(F.col("version") < below)
-    return log.agg(F.max("version")).first()[0]
-
-
-def current_version(spark: SparkSession, table_dir: str) -> int | None:
-    return latest_version(spark, table_dir)
+    newest = log.orderBy(F.desc("version")).first()
+    if newest is None:
+        return []
+    if newest["since"] in (None, newest["version"]):
+        return [newest["version"]]
+    together = log.filter(F.col("version").between(newest["since"], newest["version"]))
+    return sorted(row["version"] for row in together.select("version").distinct().collect())
 
 
 def merge_batch(spark: SparkSession, table_dir: str, schemas: dict[str, str], batch_id: int,
-                merge: Callable[[dict[str, DataFrame]], dict[str, DataFrame]]) -> None:
-    """Write ``merge(previous versions)`` as version ``batch_id + 1`` of every part, then log it.
+                merge: Callable[[dict[str, DataFrame]], dict[str, DataFrame]],
+                condense: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+                most_changes: int = MOST_CHANGES) -> None:
+    """Write ``merge(rows so far)`` as version ``batch_id + 1`` of every part, then log it.
 
     A versioned table has named parts (``schemas``: part name -> DDL), stored under
-    ``<table_dir>/<part>/version=<n>``. The previous version is the newest logged one below
+    ``<table_dir>/<part>/version=<n>``. What a batch reads is the newest logged table below
     ``batch_id + 1``, so a replayed batch reads the same input and overwrites its own version
     with the same rows. A version becomes visible only once its number is in the log.
 
-    A replay needs no version before the previous one. Such a version is deleted if this process wrote it.
+    Without ``condense``, each version is the whole table. With it, ``merge`` returns only what the
+    batch adds, so a small batch writes little however large the table is. Readers get the rows of
+    all versions together and reduce them as ``condense[part]`` does. After ``most_changes``
+    versions the next one holds all rows, condensed, and is read alone.
+
+    A replay needs no version that the batch before did not read. Such a version is deleted if this
+    process wrote it.
     """
     target = batch_id + 1
-    previous = latest_version(spark, table_dir, below=target)
-    current = {name: _read_part(spark, table_dir, name, ddl, previous)
+    before = _versions(spark, table_dir, below=target)
+    current = {name: _read_part(spark, table_dir, name, ddl, before)
                for name, ddl in schemas.items()}
+    alone = condense is None or not before or len(before) >= most_changes
     for name, frame in merge(current).items():
+        if condense is not None and alone:
+            frame = condense[name](current[name].unionByName(frame))
         frame.write.mode("overwrite").parquet(_part_dir(table_dir, name, target))
-    spark.createDataFrame([(target,)], "version bigint").write.mode("append").parquet(
-        _log_dir(table_dir))
+    spark.createDataFrame([(target, target if alone else before[0])], _LOG_SCHEMA).write.mode(
+        "append").parquet(_log_dir(table_dir))
     own = _WRITTEN.setdefault(table_dir, [])
     own.append((target, [_part_dir(table_dir, name, target) for name in schemas]))
-    while own and previous is not None and own[0][0] < previous:
+    while own and before and own[0][0] < before[0]:
         for folder in own.pop(0)[1]:
             delete_folder(spark, folder)
 
@@ -101,18 +118,18 @@ _WRITTEN: dict[str, list[tuple[int, list[str]]]] = {}
 
 
 def read_part(spark: SparkSession, table_dir: str, name: str, schema: str) -> DataFrame:
-    """The newest committed version of one part of a versioned table."""
-    return _read_part(spark, table_dir, name, schema, current_version(spark, table_dir))
+    """The committed rows of one part of a versioned table, not condensed."""
+    return _read_part(spark, table_dir, name, schema, _versions(spark, table_dir))
 
 
 def _part_dir(table_dir: str, name: str, version: int) -> str:
     return os.path.join(table_dir, name, f"{VERSION_PREFIX}{version}")
 
 
-def _read_part(spark, table_dir, name, schema, version):
-    if version is None:
+def _read_part(spark: SparkSession, table_dir: str, name: str, schema: str, versions: list[int]) -> DataFrame:
+    if not versions:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(_part_dir(table_dir, name, version))
+    return spark.read.schema(schema).parquet(*[_part_dir(table_dir, name, version) for version in versions])
 
 
 def labelled(df: DataFrame, label: str, label_col: str = "label") -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,8 +13,8 @@ from rivulet.plans import sensors as sensor_plans
 from rivulet.plans import streams as plans
 from rivulet.plans import words as word_plans
 from rivulet.sources.socket import number_lines
-from rivulet.streaming import jobs
-from rivulet.streaming.sinks import run_to_files
+from rivulet.streaming import carry, jobs
+from rivulet.streaming.sinks import merge_batch, read_part, run_to_files
 from tests.conftest import assert_matches_sql, assert_same_bag, rows_of
 
 CASES = [
@@ -135,6 +136,38 @@ def test_word_upsert_ignores_files_merged_twice(spark, sf_small, scratch):
     assert_same_bag(rows_of(jobs.read_word_totals(spark, table)), rows_of(words.word_count(lines)))
 
 
+def test_table_of_changes_keeps_totals_through_replays(spark, scratch):
+    schema, seen = {"totals": "word string, cnt bigint"}, {}
+
+    def summed(rows):
+        return rows.groupBy("word").agg(F.sum("cnt").alias("cnt"))
+
+    for batch_id in (0, 0, 1, 2, 3, 3, 4, 4, 5, 6, 6, 7):  # some batches run twice, as after a crash
+        added = [("every", 1), (f"only {batch_id}", 10)]
+        seen[batch_id] = added
+        merge_batch(spark, scratch, schema, batch_id,
+                    lambda _: {"totals": spark.createDataFrame(added, schema["totals"])}, {"totals": summed}, most_changes=3)
+        rows = read_part(spark, scratch, "totals", schema["totals"])
+        expected = Counter()
+        for word, count in sum(seen.values(), []):
+            expected[word] += count
+        assert dict(rows_of(summed(rows))) == expected
+        assert len({os.path.dirname(path) for path in rows.inputFiles()}) <= 3
+    assert len(os.listdir(os.path.join(scratch, "totals"))) <= 6
+
+
+@pytest.mark.parametrize("kind, expected", [
+    ("first", [3, 3, 3, 3, 3]), ("last", [3, 3, 5, 4, 4]), ("max", [3, 3, 5, 5, 5]),
+    ("sum", [3, 3, 8, 12, 12]), ("count", [1, 1, 2, 3, 3])])
+def test_carry_goes_over_batches_with_nulls(spark, scratch, kind, expected):
+    values = [3, None, 5, 4, None]
+    for batch_id, value in enumerate(values):
+        batch = spark.createDataFrame([(None, batch_id, value)], "key string, seq bigint, value bigint")
+        carry.running_batch(spark, batch, batch_id, ["key"], ["seq"], F.lit(0), {"run": (kind, F.col("value"))},
+                            scratch + "/out", scratch + "/carry", ["seq", "run"])
+    assert [run for _, run in sorted(rows_of(carry.read_output(spark, scratch + "/out")))] == expected
+
+
 def test_level_stream_equals_batch(spark, sf_mid):
     assert_same_bag(rows_of(plans.level_from_deltas_stream(spark, sf_mid)),
                     rows_of(sensor_plans.level_from_deltas(spark, sf_mid)), rel=1e-9)
