@@ -13,6 +13,8 @@ order. Register it once per session:
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -62,7 +64,7 @@ class RangePartition(InputPartition):
 class TableReplaySource(DataSource):
     """Options: ``path`` (Parquet file or folder), ``orderColumn`` (default ``seq``),
     ``numPartitions`` (the fewest ranges read in parallel per micro-batch, default 4) and ``rowsPerPartition``
-    (the most positions in a range, default 1,000,000), so a range's size doesn't grow with the table."""
+    (about the most rows in a range, default 1,000,000), so a range's size doesn't grow with the table."""
 
     @classmethod
     def name(cls) -> str:
@@ -83,25 +85,27 @@ class TableReplayReader(DataSourceStreamReader):
         self.most_rows = max(1, int(options.get("rowsPerPartition", 1_000_000)))
         self.columns = [f.name for f in schema.fields]
 
-    def _bounds(self):
-        """Smallest and one past the largest order value, from Parquet footer statistics, so
-        the driver reads file footers only; a file without statistics is read for that
-        column alone."""
-        low, high = None, None
+    def _row_groups(self):
+        """Smallest and largest order value and number of rows of each row group, from the Parquet
+        footers; of a row group without statistics, that column alone is read."""
         for fragment in ds.dataset(self.path, format="parquet").get_fragments():
             fragment.ensure_complete_metadata()
             for rg in fragment.row_groups:
                 stats = (rg.statistics or {}).get(self.order)
                 if stats is None or stats.get("min") is None:
-                    col = fragment.to_table(columns=[self.order]).column(self.order)
+                    col = fragment.subset(row_group_ids=[rg.id]).to_table(columns=[self.order]).column(self.order)
                     stats = {"min": pc.min(col).as_py(), "max": pc.max(col).as_py()}
                     if stats["min"] is None:
                         continue
-                low = stats["min"] if low is None else min(low, stats["min"])
-                high = stats["max"] if high is None else max(high, stats["max"])
-        if low is None:
-            return 0, 0
-        return int(low), int(high) + 1
+                yield int(stats["min"]), int(stats["max"]), rg.num_rows
+
+    def _bounds(self):
+        """Smallest and one past the largest order value."""
+        low, high = None, None
+        for first, last, _ in self._row_groups():
+            low = first if low is None else min(low, first)
+            high = last if high is None else max(high, last)
+        return (0, 0) if low is None else (low, high + 1)
 
     def initialOffset(self):
         low, _ = self._bounds()
@@ -112,11 +116,30 @@ class TableReplayReader(DataSourceStreamReader):
         return {"position": high}
 
     def partitions(self, start, end):
+        """Ranges with about as many rows each, however far apart the positions are.
+
+        A row group's rows count as spread evenly between its smallest and largest position."""
         low, high = int(start["position"]), int(end["position"])
-        if high <= low:
+        rows, changes = 0.0, defaultdict(float)  # changes: where the rows per position rise or fall
+        for first, last, n in self._row_groups():
+            density, first, last = n / (last - first + 1), max(first, low), min(last + 1, high)
+            if first < last:
+                rows += density * (last - first)
+                changes[first] += density
+                changes[last] -= density
+        if not changes:
             return []
-        step = min(-(-(high - low) // self.num_partitions), self.most_rows)
-        return [RangePartition(lo, min(lo + step, high)) for lo in range(low, high, step)]
+        most = min(math.ceil(rows / self.num_partitions), self.most_rows)
+        cuts, at, held, density = [low], low, 0.0, 0.0
+        for position in sorted(changes):
+            while held + density * (position - at) > most:
+                at += max(1, int((most - held) / density))
+                cuts.append(at)
+                held = 0.0
+            held += density * (position - at)
+            at = position
+            density += changes[position]
+        return [RangePartition(*span) for span in zip(cuts, [*cuts[1:], high]) if span[0] < span[1]]
 
     def read(self, partition):
         dataset = ds.dataset(self.path, format="parquet")

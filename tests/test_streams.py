@@ -1,6 +1,8 @@
 import os
+import tempfile
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -332,14 +334,35 @@ def test_kafka_stream_ingest_resumes_without_repeats(spark, sf_mid, scratch):
     assert_same_bag(rows_of(spark.read.parquet(bad)), rows_of(plans.kafka_sensor_rejects(spark, sf_mid)))
 
 
-def test_replayed_ranges_stay_small_however_long_the_table():
+def _replay_reader(scratch, files):
     from pyspark.sql.types import StructType
 
     from rivulet.sources.custom import TableReplayReader
 
-    reader = TableReplayReader({"path": "unused", "numPartitions": "4", "rowsPerPartition": "100"}, StructType())
+    folder = tempfile.mkdtemp(dir=scratch)
+    for i, positions in enumerate(files):
+        pq.write_table(pa.table({"seq": pa.array(positions, pa.int64())}), f"{folder}/{i}.parquet")
+    return TableReplayReader({"path": folder, "numPartitions": "4", "rowsPerPartition": "100"}, StructType())
+
+
+def test_replayed_ranges_stay_small_however_long_the_table(scratch):
     for positions in (0, 1, 399, 12_345):
+        reader = _replay_reader(scratch, [range(7, 7 + positions)])
         ranges = reader.partitions({"position": 7}, {"position": 7 + positions})
         covered = [i for part in ranges for i in range(part.low, part.high)]
         assert covered == list(range(7, 7 + positions))
         assert all(part.high - part.low <= 100 for part in ranges)
+
+
+@pytest.mark.parametrize("files", [
+    [range(0, 10**15, 10**12)],
+    [range(k * 10**15, k * 10**15 + 250) for k in range(4)],
+    [range(k, 10**12, 4 * 10**9) for k in range(4)],
+], ids=["far apart", "in clusters", "mixed"])
+def test_replayed_ranges_are_few_however_far_apart_the_positions(scratch, files):
+    reader, positions = _replay_reader(scratch, files), sorted(i for file in files for i in file)
+    ranges = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    assert len(ranges) <= 2 * len(positions) / 100
+    held = [sum(part.low <= i < part.high for i in positions) for part in ranges]
+    assert sum(held) == len(positions) and max(held) <= 110
+    assert all(a.high == b.low for a, b in zip(ranges, ranges[1:]))
