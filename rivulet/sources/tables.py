@@ -1,4 +1,4 @@
-"""Stored tables: one Parquet file per table below a base folder.
+"""Stored tables: one Parquet file, or one folder of Parquet files, per table below a base folder.
 
 Every reader returns a lazy DataFrame, so Catalyst prunes columns and pushes filters into
 the Parquet scan of whatever the caller does next.
@@ -29,13 +29,13 @@ def table_schema(spark: SparkSession, base_dir: str, name: str):
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same table as a file stream: new Parquet files of that name become micro-batches.
+    """The same table as a file stream: new Parquet files of that table become micro-batches.
 
-    Streaming needs a folder, so the base folder is watched with a file-name filter.
+    A table is one file or a folder of files. Spark streams from a single file only if it is named by
+    a pattern, and a pattern fits both.
     """
     ensure_utc(spark)
-    reader = (spark.readStream.schema(table_schema(spark, base_dir, name))
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(table_schema(spark, base_dir, name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    return reader.parquet(table_path(base_dir, name)[:-1] + "[t]")
