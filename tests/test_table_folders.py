@@ -13,6 +13,7 @@ JOBS = [
     plans.sensor_latest_upsert,
     plans.word_count_upsert,
     plans.unique_visitors_hourly_approx_stream,
+    plans.file_running_word_count,
 ]
 
 
