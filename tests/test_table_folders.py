@@ -14,6 +14,7 @@ JOBS = [
     plans.word_count_upsert,
     plans.unique_visitors_hourly_approx_stream,
     plans.file_running_word_count,
+    plans.hot_pages_window_stream,
 ]
 
 
