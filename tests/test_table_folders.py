@@ -15,6 +15,7 @@ JOBS = [
     plans.unique_visitors_hourly_approx_stream,
     plans.file_running_word_count,
     plans.hot_pages_window_stream,
+    plans.hot_items_window_stream,
 ]
 
 
