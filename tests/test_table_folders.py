@@ -16,6 +16,7 @@ JOBS = [
     plans.file_running_word_count,
     plans.hot_pages_window_stream,
     plans.hot_items_window_stream,
+    plans.ad_click_limit_alerts_keyed_state,
 ]
 
 
