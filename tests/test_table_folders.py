@@ -17,6 +17,7 @@ JOBS = [
     plans.hot_pages_window_stream,
     plans.hot_items_window_stream,
     plans.ad_click_limit_alerts_keyed_state,
+    plans.late_access_lines_stream,
 ]
 
 
