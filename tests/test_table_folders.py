@@ -18,6 +18,7 @@ JOBS = [
     plans.hot_items_window_stream,
     plans.ad_click_limit_alerts_keyed_state,
     plans.late_access_lines_stream,
+    plans.level_from_deltas_stream,
 ]
 
 
