@@ -19,6 +19,7 @@ JOBS = [
     plans.ad_click_limit_alerts_keyed_state,
     plans.late_access_lines_stream,
     plans.level_from_deltas_stream,
+    plans.login_fail_alerts_stream,
 ]
 
 
