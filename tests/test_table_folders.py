@@ -20,6 +20,7 @@ JOBS = [
     plans.late_access_lines_stream,
     plans.level_from_deltas_stream,
     plans.login_fail_alerts_stream,
+    plans.order_pay_timeout_stream,
 ]
 
 
