@@ -21,6 +21,7 @@ JOBS = [
     plans.level_from_deltas_stream,
     plans.login_fail_alerts_stream,
     plans.order_pay_timeout_stream,
+    plans.order_receipt_match_stream,
 ]
 
 
