@@ -22,6 +22,7 @@ JOBS = [
     plans.login_fail_alerts_stream,
     plans.order_pay_timeout_stream,
     plans.order_receipt_match_stream,
+    plans.out_of_order_readings_stream,
 ]
 
 
