@@ -23,6 +23,7 @@ JOBS = [
     plans.order_pay_timeout_stream,
     plans.order_receipt_match_stream,
     plans.out_of_order_readings_stream,
+    plans.reading_table_load,
 ]
 
 
