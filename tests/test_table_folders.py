@@ -24,6 +24,7 @@ JOBS = [
     plans.order_receipt_match_stream,
     plans.out_of_order_readings_stream,
     plans.reading_table_load,
+    plans.running_max_latest_time,
 ]
 
 
