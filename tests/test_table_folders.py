@@ -25,6 +25,7 @@ JOBS = [
     plans.out_of_order_readings_stream,
     plans.reading_table_load,
     plans.running_max_latest_time,
+    plans.running_max_keyed_state,
 ]
 
 
