@@ -26,6 +26,7 @@ JOBS = [
     plans.reading_table_load,
     plans.running_max_latest_time,
     plans.running_max_keyed_state,
+    plans.running_max_temperature,
 ]
 
 
