@@ -27,6 +27,7 @@ JOBS = [
     plans.running_max_latest_time,
     plans.running_max_keyed_state,
     plans.running_max_temperature,
+    plans.running_word_count_keyed_state,
 ]
 
 
