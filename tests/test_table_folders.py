@@ -29,6 +29,7 @@ JOBS = [
     plans.running_max_temperature,
     plans.running_word_count_keyed_state,
     plans.sensor_window_stats_stream,
+    plans.socket_running_word_count,
 ]
 
 
