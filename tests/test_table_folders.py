@@ -30,6 +30,7 @@ JOBS = [
     plans.running_word_count_keyed_state,
     plans.sensor_window_stats_stream,
     plans.socket_running_word_count,
+    plans.stream_fan_out,
 ]
 
 
