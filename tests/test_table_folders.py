@@ -31,6 +31,7 @@ JOBS = [
     plans.sensor_window_stats_stream,
     plans.socket_running_word_count,
     plans.stream_fan_out,
+    plans.stream_rolling_reduce,
 ]
 
 
