@@ -32,6 +32,7 @@ JOBS = [
     plans.socket_running_word_count,
     plans.stream_fan_out,
     plans.stream_rolling_reduce,
+    plans.stream_tumbling_count,
 ]
 
 
