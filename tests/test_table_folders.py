@@ -33,6 +33,7 @@ JOBS = [
     plans.stream_fan_out,
     plans.stream_rolling_reduce,
     plans.stream_tumbling_count,
+    plans.temperature_jump_alerts,
 ]
 
 
