@@ -34,6 +34,7 @@ JOBS = [
     plans.stream_rolling_reduce,
     plans.stream_tumbling_count,
     plans.temperature_jump_alerts,
+    plans.temperature_status_feed,
 ]
 
 
