@@ -37,7 +37,8 @@ def last_click_before_purchase(events: DataFrame, clicks: DataFrame, within: int
     """``user_id, item_id, buy_ts, ad_id, click_ts``: each purchase with its buyer's latest ad click.
 
     Clicks count up to ``within`` seconds before the purchase; of clicks at one time, the least ad.
-    Each click is dealt to its own span of that length and the next, so a span sees all it needs.
+    Each click is dealt to its own span of that length and the next, so a span sees all it needs. The latest
+    click so far is a running maximum, which reads a span's rows once; if it is too old, so are all others.
     """
     span = F.floor(F.col("ts") / within)
     bought = (events.where(normalized_behavior() == "buy").select("user_id", "item_id", "ts").distinct()
@@ -45,8 +46,9 @@ def last_click_before_purchase(events: DataFrame, clicks: DataFrame, within: int
     clicked = (clicks.groupBy("user_id", "ts").agg(F.min("ad_id").alias("ad_id"))
                .select("user_id", F.explode(F.array(span, span + 1)).alias("span"), "ts",
                        F.lit(None).cast("long").alias("item_id"), F.struct("ad_id", "ts").alias("click")))
-    up_to_now = Window.partitionBy("user_id", "span").orderBy("ts").rangeBetween(-within, 0)
+    up_to_now = Window.partitionBy("user_id", "span").orderBy("ts").rangeBetween(Window.unboundedPreceding, 0)
     latest = F.max(F.when(F.col("click").isNotNull(), F.struct("click.ts", "click.ad_id"))).over(up_to_now)
+    latest = F.when(latest["ts"] >= F.col("ts") - within, latest)
     return (bought.union(clicked).withColumn("latest", latest).where("click is null")
             .select("user_id", "item_id", F.col("ts").alias("buy_ts"), "latest.ad_id", F.col("latest.ts").alias("click_ts")))
 

@@ -69,3 +69,10 @@ def test_silences_between_after_and_without_readings(spark):
     sensors = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", "y")], "sensor_id string, site string")
     assert sorted(rows_of(outages.silences(readings, lines, sensors)), key=str) == [
         ("a", "x", at(3600), at(7201)), ("c", "y", None, None)]
+
+
+def test_last_click_reads_a_span_once(spark):
+    events = spark.createDataFrame([(1, 7, "buy", 5)], "user_id long, item_id long, behavior string, ts long")
+    clicks = spark.createDataFrame([(1, 2, 3)], "user_id long, ad_id long, ts long")
+    plan = journeys.last_click_before_purchase(events, clicks)._jdf.queryExecution().toString()
+    assert "unboundedpreceding" in plan and "RangeFrame, -" not in plan
