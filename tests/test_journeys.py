@@ -76,3 +76,15 @@ def test_last_click_reads_a_span_once(spark):
     clicks = spark.createDataFrame([(1, 2, 3)], "user_id long, ad_id long, ts long")
     plan = journeys.last_click_before_purchase(events, clicks)._jdf.queryExecution().toString()
     assert "unboundedpreceding" in plan and "RangeFrame, -" not in plan
+
+
+def test_common_and_rare_words_are_scored_alike(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"all {'few' if i < 3 else 'most'} only{i} all") for i in range(9)] + [(0, "all again")],
+                                 "doc_id long, text string")
+    found = []
+    for common in (0, 2, 100):  # no word is common, some are, all are
+        monkeypatch.setattr(keywords, "COMMON", common)
+        found.append(sorted(rows_of(keywords.keywords(docs))))
+    assert found[0] == found[1] == found[2]
+    assert found[0][:4] == [(0, 1, "again", 1, 2.197225), (0, 2, "only0", 1, 2.197225), (0, 3, "few", 1, 1.098612),
+                            (0, 4, "all", 3, 0.0)]
