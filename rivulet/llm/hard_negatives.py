op12_hard_negatives: rank only candidates that can still count

Symptom: op12_hard_negatives takes far more CPU per GB than scoring its rows needs.
Evidence: for every 512 candidates, each member of a cluster compared labels and ids, built ranking keys and partitioned all 512, though after a few steps only one or two could still enter its list. That took five times as long as the scores themselves.
Fix: scores are first held against the lowest one that can still enter a member's list, and only those that pass are compared and ranked. The walk along the clusters' lists is as before.
Effect: at 0.6 GB of input CPU 227 -> 185 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 4081 -> 847 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 266 -> 42 s, peak JVM execution memory of a task 52 -> 52 MB; with hot keys, at 0.6 GB of input CPU 216 -> 197 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -70,27 +70,35 @@ def _walk(queries: Queries, clusters, best: np.ndarray, vectors: np.ndarray, lab
           same_label: bool) -> np.ndarray:
     """Ranking keys of the best candidates in one batch for each query, as many as ``best`` has columns.
 
-    ``best`` holds the scores found in earlier batches. Candidates come in ascending order of id.
+    ``best`` holds the scores found in earlier batches; lower ones are left out. Candidates come in ascending order of id.
     """
     found = np.full(best.shape, _NOTHING)
     lengths, places = np.linalg.norm(vectors, axis=1), np.arange(len(ids))[::-1]
-    own_lengths = np.linalg.norm(queries.vectors, axis=1)
+    own_lengths, least = np.linalg.norm(queries.vectors, axis=1), np.maximum(queries.low, best.min(axis=1))
     for members, centre, width in clusters:
         angles = np.arccos(np.clip(vectors @ centre / np.where(lengths, lengths, 1), -1, 1))
         bounds = lengths * np.cos(np.maximum(angles - width, 0))
         order = np.argsort(-bounds)
         for start in range(0, len(order), _STEP):
-            needed = np.maximum(np.maximum(queries.low[members], best[members].min(axis=1)),
-                                found[members].min(axis=1) >> _PLACE_BITS)
+            needed = np.maximum(least[members], found[members].min(axis=1) >> _PLACE_BITS)
             reach = own_lengths[members] * bounds[order[start]]
-            members = members[reach + 1e-6 * (1 + np.abs(reach)) >= needed]  # a little is added for rounding
+            stays = reach + 1e-6 * (1 + np.abs(reach)) >= needed  # a little is added for rounding
+            members, needed = members[stays], needed[stays]
             if not len(members):
                 break
             seen = order[start:start + _STEP]
             scores = queries.vectors[members] @ vectors[seen].T
-            fits = ((labels[seen] == queries.labels[members, None]) == same_label) & (ids[seen] != queries.ids[members, None])
-            fits &= (scores >= queries.low[members, None]) & (scores <= queries.high[members, None])
-            keys = np.where(fits, (scores.astype(np.int64) << _PLACE_BITS) + places[seen], _NOTHING)
+            # once a member has found enough, few scores can still count, and only those are looked at further
+            can_count = (scores >= needed[:, None]) & (scores <= queries.high[members, None])
+            row, column = np.divmod(np.flatnonzero(can_count), len(seen))
+            member, candidate = members[row], seen[column]
+            fits = ((labels[candidate] == queries.labels[member]) == same_label) & (ids[candidate] != queries.ids[member])
+            row, column, candidate = row[fits], column[fits], candidate[fits]
+            if not len(row):
+                continue
+            turn = np.arange(len(row)) - np.searchsorted(row, row)  # 0, 1, ... within each row
+            keys = np.full((len(members), turn.max() + 1), _NOTHING)
+            keys[row, turn] = (scores[row, column].astype(np.int64) << _PLACE_BITS) + places[candidate]
             both = np.concatenate([found[members], keys], axis=1)
             found[members] = np.partition(both, -best.shape[1], axis=1)[:, -best.shape[1]:]
     return found

@@ -95,6 +95,18 @@ def test_hard_negatives_equal_scoring_all_rows(spark, panel):
     assert sorted(map(tuple, found.collect())) == sorted(plain_negatives(rows + odd, lambda i: i % 10 == 0))
 
 
+def test_only_candidates_that_can_still_count_are_kept():
+    vectors, labels, ids = np.array([[3.0], [9.0], [5.0], [5.0], [7.0]]), np.array([1, 2, 1, 1, 1]), np.arange(5)
+    asked = hard_negatives.Queries(np.ones((2, 1)), np.array([1, 1]), np.array([4, 8]), np.full(2, -np.inf), np.array([9, 6]))
+    earlier = np.array([[8.0, 5.0], [-np.inf, -np.inf]])
+    found = hard_negatives._walk(asked, asked.clusters(), earlier, vectors, labels, ids, True)
+    scores = np.where(found == hard_negatives._NOTHING, -1, found >> hard_negatives._PLACE_BITS)
+    assert np.sort(scores).tolist() == [[5, 5], [5, 5]]
+    earlier[0, 1] = 6
+    found = hard_negatives._walk(asked, asked.clusters(), earlier, vectors, labels, ids, True)
+    assert (found[0] == hard_negatives._NOTHING).all() and (found[1] != hard_negatives._NOTHING).all()
+
+
 def test_hard_negatives_of_nothing(spark):
     empty = spark.createDataFrame([(1, None, 1)], "vec_id long, vector array<float>, label int")
     assert hard_negatives.mine(empty, F.lit(True)).count() == hard_negatives.mine(empty.limit(0), F.lit(True)).count() == 0
